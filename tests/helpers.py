@@ -10,7 +10,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return round(v, 9)
+        if math.isinf(v):
+            return v
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, list):
