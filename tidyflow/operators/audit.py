@@ -80,41 +80,73 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(c: Column, dtype: T.DataType) -> Column:
+    """Text that is equal for two values exactly when the values are equal.
+
+    Numbers, times and text cast to one canonical text each; -0.0 and 0.0
+    are the same double, and every NaN is the same NaN, as in SQL grouping.
+    """
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.when(c == F.lit(0.0), F.lit("0.0")).otherwise(c.cast("string"))
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.BinaryType)):
+        return F.to_json(F.array(c))
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame, columns: list[str] | None = None, approx_rsd: float | None = None) -> DataFrame:
     """Rows, nulls, distinct non-null values, min and max for each column.
 
-    One aggregation computes everything; the exact distinct counts become one
-    Expand plus a two-level aggregate that Catalyst plans for all columns
-    together.  With ``approx_rsd`` the distinct counts are HyperLogLog++
-    estimates (column ``approx_distinct``) and need no shuffle of values, the
-    form to use on very large tables.  Min and max use each column's own
-    order (numbers by value, text by code point) and are reported as text.
+    Rows, nulls, min and max for all columns come from one global
+    aggregation (one partial row per task).  Exact distinct counts stack the
+    columns as (column, value) pairs and count distinct pairs per column:
+    each task drops repeated pairs before the single shuffle, so a value that
+    fills a third of a column costs one row per task.  With ``approx_rsd``
+    the distinct counts are HyperLogLog++ estimates taken in the same single
+    pass (column ``approx_distinct``), the form for very large tables.  Min
+    and max use each column's own order (numbers by value, text by code
+    point) and are reported as text.
     """
     columns = columns or df.columns
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(columns):
         col = F.col(c)
-        distinct = (
-            F.count_distinct(col) if approx_rsd is None else F.approx_count_distinct(col, approx_rsd)
-        )
-        aggs += [
-            F.count(col).alias(f"__n{i}"),
-            distinct.alias(f"__d{i}"),
-            F.min(col).alias(f"__lo{i}"),
-            F.max(col).alias(f"__hi{i}"),
-        ]
+        aggs += [F.count(col).alias(f"__n{i}"), F.min(col).alias(f"__lo{i}"), F.max(col).alias(f"__hi{i}")]
+        if approx_rsd is not None:
+            aggs.append(F.approx_count_distinct(col, approx_rsd).alias(f"__d{i}"))
     one = df.agg(*aggs)
     distinct_name = "distinct" if approx_rsd is None else "approx_distinct"
-    entries = [
-        F.struct(
+
+    def entry(i: int, c: str) -> Column:
+        distinct = F.col(f"__d{i}") if approx_rsd is not None else F.lit(None)
+        return F.struct(
+            F.lit(i).alias("__pos"),
             F.lit(c).alias("column_name"),
             F.col("__rows").cast("bigint").alias("rows"),
             (F.col("__rows") - F.col(f"__n{i}")).cast("bigint").alias("nulls"),
-            F.col(f"__d{i}").cast("bigint").alias(distinct_name),
+            distinct.cast("bigint").alias(distinct_name),
             _as_text(F.col(f"__lo{i}"), types[c]).alias("min_value"),
             _as_text(F.col(f"__hi{i}"), types[c]).alias("max_value"),
         )
-        for i, c in enumerate(columns)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+
+    stats = one.select(F.inline(F.array(*[entry(i, c) for i, c in enumerate(columns)])))
+    if approx_rsd is not None:
+        return stats.drop("__pos")
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("__pos"), _distinct_key(F.col(c), types[c]).alias("__value"))
+                    for i, c in enumerate(columns)
+                ]
+            )
+        )
+    ).filter(F.col("__value").isNotNull())
+    distinct_counts = (
+        pairs.dropDuplicates(["__pos", "__value"]).groupBy("__pos").agg(F.count(F.lit(1)).alias("__distinct"))
+    )
+    return (
+        stats.join(distinct_counts, on="__pos", how="left")
+        .withColumn("distinct", F.coalesce(F.col("__distinct"), F.lit(0)).cast("bigint"))
+        .select("column_name", "rows", "nulls", "distinct", "min_value", "max_value")
+    )
