@@ -39,12 +39,23 @@ NUMBER_PATTERN = (
     r"(?:e[+-]?" + _DIGITS + r")?|inf(?:inity)?|nan)$"
 )
 
-_STRIP_PATTERN = r"^" + UNICODE_SPACE_CLASS + r"+|" + UNICODE_SPACE_CLASS + r"+$"
+# The same code points as one string, for trimming without a regex.
+UNICODE_SPACES = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_unicode_space(text: Column) -> Column:
     """Remove leading and trailing Unicode white space (no-break space included)."""
-    return F.regexp_replace(text, F.lit(_STRIP_PATTERN), F.lit(""))
+    return F.btrim(text, F.lit(UNICODE_SPACES))
+
+
+def value_of_valid(stripped: Column) -> Column:
+    """The double of an already stripped text known to match the grammar."""
+    return F.when(F.lower(stripped).endswith("nan"), F.lit(float("nan"))).otherwise(
+        F.replace(stripped, F.lit("_"), F.lit("")).try_cast("double")
+    )
 
 
 def is_number(text: Column) -> Column:
@@ -55,9 +66,4 @@ def is_number(text: Column) -> Column:
 def number_value(text: Column) -> Column:
     """The double value of a valid amount text; null for anything else."""
     stripped = strip_unicode_space(text)
-    plain = F.regexp_replace(stripped, F.lit("_"), F.lit(""))
-    return (
-        F.when(~stripped.rlike(NUMBER_PATTERN), F.lit(None).cast("double"))
-        .when(F.lower(stripped).endswith("nan"), F.lit(float("nan")))
-        .otherwise(plain.try_cast("double"))
-    )
+    return F.when(stripped.rlike(NUMBER_PATTERN), value_of_valid(stripped))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyflow.functions.numbers import is_number, number_value
+from tidyflow.functions.numbers import NUMBER_PATTERN, is_number, strip_unicode_space, value_of_valid
 
 KEPT = "kept"
 MISSING_NAME = "missing_name"
@@ -47,10 +47,23 @@ def record_status(name: Column, amount: Column) -> Column:
 
 
 def classify(records: DataFrame, name: str = "name", amount: str = "amount") -> DataFrame:
-    """Add ``status`` and ``amount_value`` (the double for kept rows, else null)."""
-    status = record_status(F.col(name), F.col(amount))
-    return records.withColumn("status", status).withColumn(
-        "amount_value", F.when(F.col("status") == KEPT, number_value(F.col(amount)))
+    """Add ``status`` and ``amount_value`` (the double for kept rows, else null).
+
+    The stripped amount text is computed once and shared by the grammar test
+    and the conversion.
+    """
+    stripped = F.col("__amount_stripped")
+    status = (
+        F.when(~has_name(F.col(name)), F.lit(MISSING_NAME))
+        .when(F.col(amount).isNull(), F.lit(SHORT_ROW))
+        .when(~stripped.rlike(NUMBER_PATTERN), F.lit(INVALID_AMOUNT))
+        .otherwise(F.lit(KEPT))
+    )
+    return (
+        records.withColumn("__amount_stripped", strip_unicode_space(F.col(amount)))
+        .withColumn("status", status)
+        .withColumn("amount_value", F.when(F.col("status") == KEPT, value_of_valid(stripped)))
+        .drop("__amount_stripped")
     )
 
 
@@ -74,7 +87,13 @@ def require_field(records: DataFrame, field: str = "name") -> DataFrame:
 
 def parse_numeric(records: DataFrame, field: str = "amount") -> DataFrame:
     """Records whose ``field`` is a valid number, with its double value."""
-    return records.filter(is_number(F.col(field))).withColumn(f"{field}_value", number_value(F.col(field)))
+    stripped = F.col("__stripped")
+    return (
+        records.withColumn("__stripped", strip_unicode_space(F.col(field)))
+        .filter(stripped.rlike(NUMBER_PATTERN))
+        .withColumn(f"{field}_value", value_of_valid(stripped))
+        .drop("__stripped")
+    )
 
 
 def kept_records(raw: DataFrame) -> DataFrame:
