@@ -124,3 +124,21 @@ def test_folder_reader(spark, scratch):
 def test_scan_has_no_shuffle(spark, sf_dir):
     plan = csv_jobs.csv_records_job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+SQL_CASES = [
+    (csv_jobs.csv_scan_job, csv_jobs.CSV_SCAN_SQL),
+    (csv_jobs.csv_records_job, csv_jobs.CSV_RECORDS_SQL),
+    (csv_jobs.csv_short_rows_job, csv_jobs.CSV_SHORT_ROWS_SQL),
+    (csv_jobs.csv_long_rows_job, csv_jobs.CSV_LONG_ROWS_SQL),
+    (csv_jobs.csv_header_audit_job, csv_jobs.CSV_HEADER_AUDIT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_sql(spark, sf_dir, duck, job, sql):
+    from tests.helpers import rows_of_duck, rows_of_spark, same_bag
+
+    df = job(spark, sf_dir)
+    assert df.columns == [d[0] for d in duck.execute(sql).description]
+    assert same_bag(rows_of_spark(df), rows_of_duck(duck, sql))

@@ -30,3 +30,75 @@ def csv_long_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_header_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_files.header_audit(_drops(spark, tables_dir))
+
+
+# The same results in SQL over a view named csv_drops.  The record and field
+# patterns are the ones the readers use, without possessive quantifiers
+# (the SQL engine's regexes are linear-time by construction).
+_UNQUOTE = (
+    "lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '\"') AND ends_with(x, '\"') "
+    "THEN replace(substring(x, 2, length(x) - 2), '\"\"', '\"') ELSE x END"
+)
+_FIELDS = "list_transform(regexp_extract_all({rec} || ',', '(\"(?:[^\"]|\"\")*\"|[^,]*),', 1), " + _UNQUOTE + ")"
+
+_FILES_SQL = (
+    "WITH texts AS (SELECT file_name, regexp_replace(content, '^' || chr(65279), '') || chr(10) AS body "
+    "FROM csv_drops), "
+    "split AS (SELECT file_name, list_filter(list_transform("
+    "regexp_extract_all(body, '((?:\"(?:[^\"]|\"\")*\"|[^\"\\n])*)\\n', 1), lambda r: regexp_replace(r, '\\r$', '')), "
+    "lambda r: r <> '') AS recs FROM texts), "
+    "files AS (SELECT file_name, CASE WHEN len(recs) > 0 THEN " + _FIELDS.format(rec="recs[1]")
+    + " END AS header, recs FROM split)"
+)
+
+_SCAN_SQL = (
+    _FILES_SQL + ", scan AS (SELECT file_name, CAST(i AS INTEGER) AS record_no, header, "
+    + _FIELDS.format(rec="recs[i + 1]")
+    + " AS fields FROM files, range(1, len(recs)) AS t(i))"
+)
+
+# WITH clause defining ``files`` (file_name, header, recs) and ``scan``
+# (file_name, record_no, header, fields), for SQL built on the scan.
+CSV_SCAN_CTE = _SCAN_SQL
+
+CSV_SCAN_SQL = _SCAN_SQL + " SELECT file_name, record_no, header, fields FROM scan"
+
+
+def field_pick_sql(name: str) -> str:
+    """SQL for the field under the header column named exactly ``name``."""
+    pos = f"coalesce(list_position(header, '{name}'), 0)"
+    return f"CASE WHEN {pos} > 0 THEN fields[{pos}] END AS {name}"
+
+
+CSV_RECORDS_SQL = (
+    _SCAN_SQL
+    + " SELECT file_name, record_no, "
+    + ", ".join(field_pick_sql(c) for c in ("id", "name", "amount", "note"))
+    + ", CASE WHEN len(fields) > len(header) THEN list_slice(fields, len(header) + 1, len(fields)) END AS surplus"
+    " FROM scan WHERE len(list_distinct(header)) = len(header)"
+)
+
+CSV_SHORT_ROWS_SQL = (
+    _SCAN_SQL
+    + " SELECT file_name, record_no, CAST(len(fields) AS INTEGER) AS n_fields,"
+    " CAST(len(header) AS INTEGER) AS n_header, list_slice(header, len(fields) + 1, len(header)) AS missing"
+    " FROM scan WHERE len(fields) < len(header)"
+)
+
+CSV_LONG_ROWS_SQL = (
+    _SCAN_SQL
+    + " SELECT file_name, record_no, CAST(len(fields) AS INTEGER) AS n_fields,"
+    " CAST(len(header) AS INTEGER) AS n_header, list_slice(fields, len(header) + 1, len(fields)) AS surplus"
+    " FROM scan WHERE len(fields) > len(header)"
+)
+
+CSV_HEADER_AUDIT_SQL = (
+    _FILES_SQL
+    + " SELECT file_name, coalesce(header, CAST([] AS VARCHAR[])) AS columns,"
+    " CAST(greatest(len(recs) - 1, 0) AS BIGINT) AS n_records,"
+    " CASE WHEN header IS NULL THEN 'empty'"
+    " WHEN len(list_distinct(header)) < len(header) THEN 'duplicate_header'"
+    " WHEN NOT list_contains(header, 'name') THEN 'no_name_column'"
+    " WHEN NOT list_contains(header, 'amount') THEN 'no_amount_column'"
+    " ELSE 'ok' END AS verdict FROM files"
+)

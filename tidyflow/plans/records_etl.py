@@ -162,26 +162,25 @@ def run_records_etl_on_texts(
     output_format: str = "parquet",
 ) -> EtlRun:
     """Clean the files in ``texts`` (``file_name``, ``content``) into ``output_folder``."""
-    classified = classify_files(texts)
-    if stop_at_short_row:
-        first = classified.filter(F.col("status") == SHORT_ROW).select("file_name", "record_no").limit(1).collect()
-        if first:
-            raise ShortRowError(
-                f"record {first[0].record_no} of {first[0].file_name} ends before its amount field"
-            )
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classify_files(texts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = classified.agg(
             F.count_if(F.col("status") != FAILED).cast("bigint").alias("records_seen"),
             F.count_if(F.col("status") == KEPT).cast("bigint").alias("records_kept"),
             F.count_if(F.col("status") == FAILED).cast("bigint").alias("failed_files"),
+            F.min_by(F.struct("file_name", "record_no"), F.col("status") != SHORT_ROW).alias("first_short"),
+            F.count_if(F.col("status") == SHORT_ROW).alias("short_rows"),
         )
         run_totals = counts.collect()[0]
+        if stop_at_short_row and run_totals.short_rows > 0:
+            first = run_totals.first_short
+            raise ShortRowError(f"record {first.record_no} of {first.file_name} ends before its amount field")
+        counts = counts.select("records_seen", "records_kept")
         out = output_folder.rstrip("/")
         kept_output(classified).write.mode("overwrite").format(output_format).save(f"{out}/kept")
         rejected_output(classified).write.mode("overwrite").format(output_format).save(f"{out}/rejected")
         failed_output(classified).write.mode("overwrite").parquet(f"{out}/failed_files")
-        counts.select("records_seen", "records_kept").write.mode("overwrite").parquet(f"{out}/counts")
+        counts.write.mode("overwrite").parquet(f"{out}/counts")
     finally:
         classified.unpersist()
     run = EtlRun(out, run_totals.records_seen, run_totals.records_kept, run_totals.failed_files)
