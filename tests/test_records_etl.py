@@ -58,8 +58,8 @@ def _nan_safe(rows):
     return {k: tuple("NaN" if isinstance(x, float) and x != x else x for x in v) for k, v in rows.items()}
 
 
-def _check(spark, folder, out, files):
-    run = run_records_etl(spark, folder, out)
+def _check(spark, folder, out, files, whole_files=False):
+    run = run_records_etl(spark, folder, out, whole_files=whole_files)
     got = {
         (r.file_name, r.record_no): (r.id, r.name, r.amount, r.note, r.status)
         for r in read_etl_records(spark, out).collect()
@@ -78,13 +78,14 @@ def test_job_on_delivered_files(spark, sf_dir, scratch):
     _write(folder, files)
     out = os.path.join(scratch, "etl_out")
     first = _check(spark, folder, out, files)
-    again = _check(spark, folder, out, files)
+    again = _check(spark, folder, out, files, whole_files=True)
     assert (first.records_seen, first.records_kept) == (again.records_seen, again.records_kept)
     assert read_etl_records(spark, out).count() == first.records_seen
 
 
 # Files made up for the test.
 ODD_FILES = [
+    ("bom_blank.csv", "﻿\r\nid,name,amount\r\n1,\"x\r\n\r\ny\",2\r\n"),
     ("a.csv", 'id,name,amount,note\n1,Ann,12.5,x\n1,Ann,12.5,x\n2,,5,\n3, ,1_000,"a,""b"""\n4,Bo,1d,\n'),
     ("b.csv", "id,Name,amount\n5,Cy,1\n"),
     ("c.csv", "id,name\n6,Di\n"),
@@ -95,10 +96,11 @@ ODD_FILES = [
 ]
 
 
-def test_job_rules_on_odd_files(spark, scratch):
-    folder = os.path.join(scratch, "etl_odd_in")
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_job_rules_on_odd_files(spark, scratch, whole_files):
+    folder = os.path.join(scratch, f"etl_odd_in_{whole_files}")
     _write(folder, ODD_FILES)
-    run = _check(spark, folder, os.path.join(scratch, "etl_odd_out"), ODD_FILES)
+    run = _check(spark, folder, os.path.join(scratch, f"etl_odd_out_{whole_files}"), ODD_FILES, whole_files)
     causes = {r.file_name: r.cause for r in spark.read.parquet(run.failed_path).collect()}
     assert causes == {"c.csv": "no_amount_column", "e.csv": "duplicate_header"}
     kept = {r.record_no: r.extra for r in spark.read.parquet(run.kept_path).filter("file_name = 'g.csv'").collect()}
@@ -117,3 +119,15 @@ def test_stop_at_short_row(spark, scratch):
 def test_needs_input_folder(spark):
     with pytest.raises(ValueError):
         run_records_etl(spark, "", "/nowhere")
+
+
+def test_job_on_files_split_into_small_blocks(spark, sf_dir, scratch):
+    files = [(r["file_name"], r["content"]) for r in pq.read_table(os.path.join(sf_dir, "csv_drops.parquet")).to_pylist()]
+    folder = os.path.join(scratch, "etl_blocks_in")
+    _write(folder, files)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert spark.read.text(folder).rdd.getNumPartitions() > 4 * len(files)
+        _check(spark, folder, os.path.join(scratch, "etl_blocks_out"), files)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

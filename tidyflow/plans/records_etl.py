@@ -13,9 +13,12 @@ Steps, all on Spark:
    (unconverted, with their reason), the failed files with their cause and
    the run counts, each replacing the previous run's output.
 
-Steps 1-3 are one narrow stage per file split: no shuffle.  The classified
-rows are persisted once so the four outputs do not parse the files again;
-lost blocks are recomputed from the short lineage (read and parse).
+Files are read as lines by Spark's splittable text reader, so a single
+huge file is read by many tasks (:mod:`tidyflow.sources.csv_lines`); for
+folders of small files, reading each file whole makes steps 1-3 one narrow
+stage with no shuffle.  The classified rows are persisted once so the four
+outputs do not parse the files again; lost blocks are recomputed from the
+lineage.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from pyspark.sql import functions as F
 
 from tidyflow.functions.csvtext import split_fields
 from tidyflow.operators.cleaning import KEPT, REASONS, SHORT_ROW, classify
+from tidyflow.sources.csv_lines import csv_scan_lines
 from tidyflow.sources.csv_files import (
     RECORD_FIELDS,
     csv_files,
@@ -138,6 +142,55 @@ def classify_files(texts: DataFrame) -> DataFrame:
     ).withColumn("amount_value", F.when(F.col("cause").isNull(), F.col("amount_value")))
 
 
+def classify_scanned(headers: DataFrame, scanned: DataFrame) -> DataFrame:
+    """:func:`classify_files` for files read as lines (see :mod:`tidyflow.sources.csv_lines`).
+
+    ``headers`` has one row per file (file_path, file_name, header) and
+    ``scanned`` one row per record (file_path, file_name, record_no, header,
+    fields).  A file without an amount column fails when any of its records
+    has a non-empty name; those files are found with one small aggregate and
+    removed with an anti join, which adaptive execution broadcasts when the
+    list is small.
+    """
+    h, f = F.col("header"), F.col("fields")
+    picked = scanned.filter(~has_duplicate_names(h)).select(
+        "file_path",
+        "file_name",
+        "record_no",
+        "header",
+        *[field_by_name(h, f, c).alias(c) for c in RECORD_FIELDS],
+        extra_columns(h, f).alias("extra"),
+        surplus_fields(h, f).alias("surplus"),
+    )
+    named_without_amount = (
+        picked.filter(~F.array_contains(h, F.lit("amount")) & F.coalesce(F.col("name") != F.lit(""), F.lit(False)))
+        .select("file_path")
+        .distinct()
+    )
+    accepted = picked.join(named_without_amount, on="file_path", how="left_anti")
+    classified = classify(accepted).select(
+        "file_name", "record_no", *RECORD_FIELDS, "extra", "surplus",
+        F.lit(None).cast("string").alias("cause"), "status", "amount_value",
+    )
+    duplicate = headers.filter(has_duplicate_names(h)).select(
+        "file_name", F.lit(DUPLICATE_HEADER).alias("cause")
+    )
+    no_amount = named_without_amount.join(headers, on="file_path", how="inner").select(
+        "file_name", F.lit(NAMES_WITHOUT_AMOUNT).alias("cause")
+    )
+    failed = duplicate.unionByName(no_amount).select(
+        "file_name",
+        F.lit(None).cast("int").alias("record_no"),
+        *[F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS],
+        F.lit(None).cast("map<string,string>").alias("extra"),
+        F.lit(None).cast("array<string>").alias("surplus"),
+        "cause",
+        F.lit(FAILED).alias("status"),
+        F.lit(None).cast("double").alias("amount_value"),
+    )
+    return classified.unionByName(failed)
+
+
 def kept_output(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == KEPT).select(
         "file_name", "record_no", "id", "name", F.col("amount_value").alias("amount"), "note", "extra", "surplus"
@@ -162,7 +215,17 @@ def run_records_etl_on_texts(
     output_format: str = "parquet",
 ) -> EtlRun:
     """Clean the files in ``texts`` (``file_name``, ``content``) into ``output_folder``."""
-    classified = classify_files(texts).persist(StorageLevel.MEMORY_AND_DISK)
+    return write_outputs(classify_files(texts), output_folder, stop_at_short_row, output_format)
+
+
+def write_outputs(
+    classified: DataFrame,
+    output_folder: str,
+    stop_at_short_row: bool = False,
+    output_format: str = "parquet",
+) -> EtlRun:
+    """Write the kept, rejected, failed-file and count outputs of classified records."""
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = classified.agg(
             F.count_if(F.col("status") != FAILED).cast("bigint").alias("records_seen"),
@@ -193,18 +256,25 @@ def run_records_etl(
     input_folder: str,
     output_folder: str,
     stop_at_short_row: bool = False,
+    whole_files: bool = False,
 ) -> EtlRun:
     """Read every CSV file in ``input_folder`` and write the cleaned outputs.
 
     ``stop_at_short_row`` stops the run, before anything is written, at the
     first record that ends before its amount field; by default such records
-    are rejected as ``short_row``.
+    are rejected as ``short_row``.  Files are read as lines, split over as
+    many tasks as they have blocks; ``whole_files`` reads each file as one
+    text instead, which is faster for many small files but puts each file
+    on one task.
     """
     if not input_folder:
         raise ValueError("records_etl needs an input folder")
     if not output_folder:
         raise ValueError("records_etl needs an output folder")
-    return run_records_etl_on_texts(read_csv_texts(spark, input_folder), output_folder, stop_at_short_row)
+    if whole_files:
+        return run_records_etl_on_texts(read_csv_texts(spark, input_folder), output_folder, stop_at_short_row)
+    headers, scanned = csv_scan_lines(spark, input_folder)
+    return write_outputs(classify_scanned(headers, scanned), output_folder, stop_at_short_row)
 
 
 def read_etl_records(spark: SparkSession, output_folder: str) -> DataFrame:
