@@ -132,6 +132,7 @@ SQL_CASES = [
     (csv_jobs.csv_short_rows_job, csv_jobs.CSV_SHORT_ROWS_SQL),
     (csv_jobs.csv_long_rows_job, csv_jobs.CSV_LONG_ROWS_SQL),
     (csv_jobs.csv_header_audit_job, csv_jobs.CSV_HEADER_AUDIT_SQL),
+    (csv_jobs.csv_file_counts_job, csv_jobs.CSV_FILE_COUNTS_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (q.revenue_by_zone_payment_job, q.REVENUE_BY_ZONE_PAYMENT_SQL, False),
     (q.trips_per_year_job, q.TRIPS_PER_YEAR_SQL, False),
     (q.trip_time_anomalies_job, q.TRIP_TIME_ANOMALIES_SQL, False),
+    (q.revenue_by_zone_month_job, q.REVENUE_BY_ZONE_MONTH_SQL, True),
 ]
 
 

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from tidyflow.operators.cleaning import KEPT, REASONS
+from tidyflow.plans.record_reports import classified_sql
+from tidyflow.plans.records_etl import FAILED, classify_files
 from tidyflow.sources import csv_files
 from tidyflow.sources.tables import read_table
 
@@ -32,6 +37,36 @@ def csv_header_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_files.header_audit(_drops(spark, tables_dir))
 
 
+def csv_file_counts(texts: DataFrame) -> DataFrame:
+    """Per delivered file: what the cleaning job does with it, and its record counts.
+
+    ``outcome`` is ``empty``, ``duplicate_header`` or ``no_amount_column``
+    (the file fails as a whole) or ``accepted``; ``seen`` counts its
+    records and the other columns split them by status.  Both inputs of the
+    join hold one row per file.
+    """
+    classified = classify_files(texts)
+    per_file = classified.groupBy("file_name").agg(
+        F.max(F.when(F.col("status") == FAILED, F.col("cause"))).alias("cause"),
+        F.count_if(F.col("status") != FAILED).cast("bigint").alias("seen"),
+        F.count_if(F.col("status") == KEPT).cast("bigint").alias("kept"),
+        *[F.count_if(F.col("status") == r).cast("bigint").alias(r) for r in REASONS],
+    )
+    files = csv_files.header_audit(texts).select("file_name", "verdict")
+    joined = files.join(per_file, on="file_name", how="left")
+    outcome = (
+        F.when(F.col("verdict") == F.lit(csv_files.EMPTY), F.lit(csv_files.EMPTY))
+        .when(F.col("cause").isNotNull(), F.col("cause"))
+        .otherwise(F.lit("accepted"))
+    )
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["seen", "kept", *REASONS]]
+    return joined.select("file_name", outcome.alias("outcome"), *counts)
+
+
+def csv_file_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return csv_file_counts(_drops(spark, tables_dir))
+
+
 # The same results in SQL over a view named csv_drops.  The record and field
 # patterns are the ones the readers use, without possessive quantifiers
 # (the SQL engine's regexes are linear-time by construction).
@@ -102,3 +137,29 @@ CSV_HEADER_AUDIT_SQL = (
     " WHEN NOT list_contains(header, 'amount') THEN 'no_amount_column'"
     " ELSE 'ok' END AS verdict FROM files"
 )
+
+
+# Records of the files the cleaning job accepts, classified, over csv_drops.
+CLASSIFIED_FILES_CTE = (
+    CSV_SCAN_CTE
+    + ", picked AS (SELECT file_name, record_no, header, "
+    + ", ".join(field_pick_sql(c) for c in ("id", "name", "amount", "note"))
+    + " FROM scan), failed AS (SELECT file_name, CASE WHEN len(list_distinct(header)) < len(header) "
+    "THEN 'duplicate_header' ELSE 'no_amount_column' END AS cause FROM files WHERE header IS NOT NULL AND ("
+    "len(list_distinct(header)) < len(header) OR (NOT list_contains(header, 'amount') AND file_name IN "
+    "(SELECT file_name FROM picked WHERE name IS NOT NULL AND name <> '')))), "
+    "accepted AS (SELECT * FROM picked WHERE file_name NOT IN (SELECT file_name FROM failed)), "
+    "classified AS (" + classified_sql("accepted") + ")"
+)
+
+CSV_FILE_COUNTS_SQL = (
+    CLASSIFIED_FILES_CTE
+    + ", counts AS (SELECT file_name, COUNT(*) AS seen, COUNT(*) FILTER (WHERE status = 'kept') AS kept, "
+    "COUNT(*) FILTER (WHERE status = 'missing_name') AS missing_name, "
+    "COUNT(*) FILTER (WHERE status = 'short_row') AS short_row, "
+    "COUNT(*) FILTER (WHERE status = 'invalid_amount') AS invalid_amount FROM classified GROUP BY file_name) "
+    "SELECT f.file_name, CASE WHEN f.header IS NULL THEN 'empty' WHEN x.cause IS NOT NULL THEN x.cause "
+    "ELSE 'accepted' END AS outcome, "
+    + ", ".join(f"CAST(coalesce(c.{k}, 0) AS BIGINT) AS {k}" for k in ("seen", "kept", "missing_name", "short_row", "invalid_amount"))
+    + " FROM files f LEFT JOIN failed x ON f.file_name = x.file_name LEFT JOIN counts c ON f.file_name = c.file_name"
+)

@@ -234,3 +234,39 @@ WHERE dropoff_datetime < pickup_datetime
 
 def trip_time_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_time_anomalies(read_table(spark, tables_dir, "trips"))
+
+
+def revenue_by_zone_month(trips: DataFrame) -> DataFrame:
+    """Exact revenue and trip count per pickup zone and calendar month of pickup.
+
+    Months in time order (null first), then revenue highest first, then zone.
+    """
+    p = F.col("pickup_datetime")
+    return (
+        trips.groupBy(
+            "pickup_zone", F.year(p).alias("pickup_year"), F.month(p).alias("pickup_month")
+        )
+        .agg(money_sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips"))
+        .orderBy(
+            F.col("pickup_year").asc_nulls_first(),
+            F.col("pickup_month").asc_nulls_first(),
+            F.col("revenue").desc_nulls_first(),
+            F.col("pickup_zone").asc_nulls_first(),
+        )
+    )
+
+
+REVENUE_BY_ZONE_MONTH_SQL = """
+SELECT pickup_zone,
+       CAST(EXTRACT(YEAR FROM pickup_datetime) AS INTEGER) AS pickup_year,
+       CAST(EXTRACT(MONTH FROM pickup_datetime) AS INTEGER) AS pickup_month,
+       CAST(SUM(total_amount) AS DECIMAL(38,2)) AS revenue, COUNT(*) AS trips
+FROM trips
+GROUP BY 1, 2, 3
+ORDER BY pickup_year ASC NULLS FIRST, pickup_month ASC NULLS FIRST, revenue DESC NULLS FIRST,
+         pickup_zone ASC NULLS FIRST
+"""
+
+
+def revenue_by_zone_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue_by_zone_month(read_table(spark, tables_dir, "trips"))
