@@ -45,3 +45,15 @@ def test_profile_doubles_and_empty(spark):
     empty = spark.createDataFrame([(None,)], "x string")
     row = audit.column_profile(empty).collect()[0]
     assert (row.rows, row.nulls, row.distinct, row.min_value, row.max_value) == (1, 1, 0, None, None)
+
+
+def test_repeated_content_treats_zero_signs_and_nulls_as_equal(spark):
+    # Rows made up for the test.
+    df = spark.createDataFrame(
+        [(1, 0.0, None, "a"), (2, -0.0, None, "a"), (3, 1.5, "x", None), (4, 1.5, "x", None), (5, 1.5, None, "x")],
+        "k bigint, d double, s string, t string",
+    )
+    got = sorted(tuple(r) for r in audit.duplicate_rows_by_content(df, "k").collect())
+    assert got == [(1, [1, 2], 2), (3, [3, 4], 2)]
+    rep = sorted(tuple(r) for r in audit.repeated_content(df, ["d", "s", "t"], ["k"], ["first_k"]).collect())
+    assert rep == [(1, 2), (3, 2)]

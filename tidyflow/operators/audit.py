@@ -31,6 +31,36 @@ def key_audit(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def content_fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """A 64-bit hash of ``columns`` that is equal for rows equal under grouping.
+
+    Doubles are normalised first (-0.0 is 0.0), as grouping does.  Different
+    rows may share a fingerprint; callers confirm candidates exactly.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    parts = []
+    for c in columns:
+        col = F.col(c)
+        if isinstance(types[c], (T.DoubleType, T.FloatType)):
+            col = F.when(col == F.lit(0.0), F.lit(0.0).cast(types[c])).otherwise(col)
+        parts.append(col)
+    return F.xxhash64(*parts)
+
+
+def rows_with_repeated_content(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``df`` whose fingerprint over ``columns`` occurs at least twice.
+
+    Only the fingerprints are shuffled to find them (8 bytes per row, combined
+    on each task first); the semi join keeps the candidate rows where they
+    are, and adaptive execution broadcasts the fingerprint list when it is
+    small.  Every group of two or more equal rows survives, plus the rare
+    rows that only share a fingerprint, which exact grouping then separates.
+    """
+    tagged = df.withColumn("__fp", content_fingerprint(df, columns))
+    repeated = tagged.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= 2).select("__fp")
+    return tagged.join(repeated, on="__fp", how="left_semi").drop("__fp")
+
+
 def repeated_content(
     df: DataFrame,
     value_columns: list[str],
@@ -41,11 +71,14 @@ def repeated_content(
 
     Each group is reported once, at the smallest ``order_columns`` tuple it
     holds (compared left to right, text by code point), named
-    ``first_names``, with ``copies`` the group's row count.
+    ``first_names``, with ``copies`` the group's row count.  Wide rows are
+    only shuffled when their fingerprint repeats
+    (:func:`rows_with_repeated_content`).
     """
+    candidates = rows_with_repeated_content(df.select(*value_columns, *order_columns), value_columns)
     first = F.min(F.struct(*[F.col(c) for c in order_columns])).alias("first")
     grouped = (
-        df.groupBy(*value_columns)
+        candidates.groupBy(*value_columns)
         .agg(first, F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") >= 2)
     )
@@ -58,11 +91,13 @@ def duplicate_rows_by_content(df: DataFrame, key: str) -> DataFrame:
     """Rows equal in every column but ``key``: the smallest key, all keys, and the count.
 
     The output lists every key of a group in one array, as the report asks;
-    that row is as long as the group is large.
+    that row is as long as the group is large.  Only rows whose content
+    fingerprint repeats are grouped exactly.
     """
     values = [c for c in df.columns if c != key]
+    candidates = rows_with_repeated_content(df, values)
     return (
-        df.groupBy(*values)
+        candidates.groupBy(*values)
         .agg(
             F.min(key).alias(f"first_{key}"),
             F.sort_array(F.collect_list(key)).alias(f"{key}s"),
