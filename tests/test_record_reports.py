@@ -53,7 +53,7 @@ def test_approx_profile_close(spark, sf_dir):
         assert abs(a.approx_distinct - e.distinct) <= 0.1 * e.distinct
 
 
-# Odd amount texts, made up for the test.  Python's float() is the reference
+# Odd amount texts, made up for the test.  Python's float() is the yardstick
 # for ASCII input; non-ASCII digits and the suffixed forms Java would accept
 # are refused on purpose.
 AMOUNTS = [

@@ -3,7 +3,7 @@
 Steps, all on Spark:
 
 1. read every CSV file of the input folder as one text row per file;
-2. split each file into its header and records, and judge the file: a
+2. split each file into its header and records, and check the file: a
    header that repeats a name fails the file, and so does a file without
    an ``amount`` column in which any record has a non-empty name;
 3. pick ``id``, ``name``, ``amount`` and ``note`` by exact header name and
