@@ -18,8 +18,11 @@ read in parallel, and records are rebuilt from lines:
   that span several lines are grouped (by file and record number) and
   joined back together with their line feeds.
 
-The result has the shape of :func:`tidyflow.sources.csv_files.csv_scan`, so
-everything downstream is shared.  No group is larger than one block of one
+The numbered lines are checkpointed once, so the later branches (block
+totals, single-line records, multi-line records, headers) all read the same
+positions without scanning the files again.  The result has the shape of
+:func:`tidyflow.sources.csv_files.csv_scan`, so everything downstream is
+shared.  No group is larger than one block of one
 file or one record, so a file holding a third of all rows is spread over as
 many tasks as it has blocks.
 """
@@ -77,6 +80,12 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         .withColumn("s1", F.sum(F.when((F.col("qx") == 1) & F.col("filled"), 1).otherwise(0)).over(upto))
     )
 
+    # Line positions come from monotonically_increasing_id, which Spark
+    # treats as nondeterministic: without a cut, every branch below would
+    # scan and window the files again.  The checkpoint (in the session's
+    # shared checkpoint folder) fixes the positions once for all branches.
+    step3 = step3.checkpoint(eager=True)
+
     blocks = step3.groupBy("file_path", "block_start").agg(
         (F.sum("q") % 2).alias("tq"), F.max("s0").alias("t0"), F.max("s1").alias("t1")
     )
