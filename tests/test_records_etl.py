@@ -131,3 +131,14 @@ def test_job_on_files_split_into_small_blocks(spark, sf_dir, scratch):
         _check(spark, folder, os.path.join(scratch, "etl_blocks_out"), files)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_command_line(spark, scratch, capsys):
+    from tidyflow.__main__ import main
+
+    folder = os.path.join(scratch, "etl_cli_in")
+    _write(folder, ODD_FILES)
+    assert main(["records-etl", folder, os.path.join(scratch, "etl_cli_out")]) == 0
+    assert "records seen" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["records-etl"])
