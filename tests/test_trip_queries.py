@@ -117,3 +117,25 @@ def test_gap_seconds_ignores_session_zone(spark):
         assert q.trip_time_anomalies(df).collect()[0].gap_seconds == 1801
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
+
+
+def test_fare_quantiles_within_rank_error(spark, sf_dir):
+    import bisect
+
+    trips = read_table(spark, sf_dir, "trips")
+    got = {r.pickup_zone: r for r in q.fare_quantiles_by_zone_job(spark, sf_dir).collect()}
+    fares = {}
+    for r in trips.select("pickup_zone", "fare_amount").collect():
+        if r.fare_amount is not None:
+            fares.setdefault(r.pickup_zone, []).append(r.fare_amount)
+    assert {z for z, r in got.items() if r.fares} == set(fares)
+    for zone, values in fares.items():
+        values.sort()
+        n = len(values)
+        row = got[zone]
+        assert row.fares == n
+        for p, v in ((0.25, row.fare_p25), (0.5, row.fare_median), (0.75, row.fare_p75)):
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            target = p * n
+            slack = n / 10_000 + 1
+            assert lo - slack <= target <= hi + slack, (zone, p, v)

@@ -270,3 +270,30 @@ ORDER BY pickup_year ASC NULLS FIRST, pickup_month ASC NULLS FIRST, revenue DESC
 
 def revenue_by_zone_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_by_zone_month(read_table(spark, tables_dir, "trips"))
+
+
+def fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate fare quartiles per pickup zone, with the number of fares.
+
+    ``percentile_approx`` keeps a mergeable summary per zone, combined on
+    each task before the shuffle, so a zone with a third of all trips costs
+    one summary per task.  Each quartile's rank is within about
+    ``fares / accuracy`` of the exact one.  Null fares are ignored; a zone
+    with none has null quartiles.
+    """
+    q = F.percentile_approx("fare_amount", [0.25, 0.5, 0.75], accuracy)
+    return (
+        trips.groupBy("pickup_zone")
+        .agg(F.count("fare_amount").alias("fares"), q.alias("__q"))
+        .select(
+            "pickup_zone",
+            "fares",
+            F.col("__q")[0].alias("fare_p25"),
+            F.col("__q")[1].alias("fare_median"),
+            F.col("__q")[2].alias("fare_p75"),
+        )
+    )
+
+
+def fare_quantiles_by_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fare_quantiles_by_zone(read_table(spark, tables_dir, "trips"))
