@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from tidyflow.functions.csvtext import BYTE_ORDER_MARK, split_fields
 
 
-def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Physical lines of the files in ``folder``, with their place in the file.
+def read_csv_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Physical lines of the files in ``folder`` (or a list of files), with their place in the file.
 
     Columns: file_path, file_name, block_start (byte offset of the block
     that holds the line), pos (increasing with the line's place within its
@@ -130,7 +130,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     return single.unionByName(spread)
 
 
-def csv_scan_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def csv_scan_lines(spark: SparkSession, folder: str | list[str]) -> tuple[DataFrame, DataFrame]:
     """Headers and records of the CSV files in ``folder``, read splittably.
 
     Returns ``(headers, records)``: headers has one row per non-empty file

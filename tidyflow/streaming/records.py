@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyflow.operators.cleaning import KEPT, REASONS, classify
-from tidyflow.plans.records_etl import FAILED, classify_files, failed_output, kept_output, rejected_output
+from tidyflow.plans.records_etl import (
+    FAILED,
+    classify_files,
+    classify_scanned,
+    failed_output,
+    kept_output,
+    rejected_output,
+)
+from tidyflow.sources.csv_lines import csv_scan_lines
 from tidyflow.streaming.sinks import read_batches, replace_table, write_batch
 
 RAW_RECORDS_SCHEMA = (
@@ -115,27 +123,32 @@ def start_records_etl_stream(
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
+    whole_files: bool = False,
 ) -> StreamingQuery:
     """The cleaning job over CSV files as they arrive in ``input_folder``.
 
-    Each file is one row of the text source, so it is always processed
-    whole, within one micro-batch.  Per batch the job appends kept records,
-    rejected records, failed files and a ledger row of the batch's counts;
-    running totals are the sums of the ledger (:func:`read_etl_stream_counts`).
+    Every file is handled whole within one micro-batch.  By default the
+    stream only lists new files (a ``binaryFile`` source with the content
+    column pruned, so nothing is read there) and each micro-batch reads its
+    files with the splittable line reader, so a huge file is still read by
+    many tasks; the batch's file list is bounded by
+    ``max_files_per_trigger``.  With ``whole_files`` the stream reads each
+    file as one text row instead.
+
+    Per batch the job appends kept records, rejected records, failed files
+    and a ledger row of the batch's counts; running totals are the sums of
+    the ledger (:func:`read_etl_stream_counts`).
     """
     if not input_folder:
         raise ValueError("records_etl_stream needs an input folder")
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(input_folder, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
-    )
     out = output_folder.rstrip("/")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_files(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    def write_classified(classified: DataFrame, batch_id: int) -> None:
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(kept_output(classified), f"{out}/kept", batch_id)
             write_batch(rejected_output(classified), f"{out}/rejected", batch_id)
@@ -148,6 +161,28 @@ def start_records_etl_stream(
         finally:
             classified.unpersist()
 
+    if whole_files:
+        files = reader.text(input_folder, wholetext=True).select(
+            F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
+        )
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            write_classified(classify_files(batch), batch_id)
+
+    else:
+        files = (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
+            .load(input_folder)
+            .select("path")
+        )
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            paths = [r.path for r in batch.collect()]
+            if paths:
+                headers, scanned = csv_scan_lines(spark, paths)
+                write_classified(classify_scanned(headers, scanned), batch_id)
+
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
@@ -172,15 +207,3 @@ def read_etl_stream_counts(spark: SparkSession, output_folder: str) -> DataFrame
         F.coalesce(F.sum("records_seen"), F.lit(0)).cast("bigint").alias("records_seen"),
         F.coalesce(F.sum("records_kept"), F.lit(0)).cast("bigint").alias("records_kept"),
     )
-
-
-__all__ = [
-    "REASONS",
-    "RAW_RECORDS_SCHEMA",
-    "read_clean_records",
-    "read_etl_stream_counts",
-    "read_etl_stream_records",
-    "start_clean_records_stream",
-    "start_records_etl_stream",
-    "start_run_counts_stream",
-]

@@ -22,11 +22,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batches written to ``path`` (with the ``batch_id`` column), or None."""
     try:
-        reader = spark.read
-        return reader.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException:
         return None
 
