@@ -2,7 +2,7 @@
 
 Steps, all on Spark:
 
-1. read every CSV file of the input folder as one text row per file;
+1. read every CSV file of the input folder;
 2. split each file into its header and records, and check the file: a
    header that repeats a name fails the file, and so does a file without
    an ``amount`` column in which any record has a non-empty name;
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from tidyflow.functions.csvtext import split_fields
 from tidyflow.operators.cleaning import KEPT, REASONS, SHORT_ROW, classify
-from tidyflow.sources.csv_lines import csv_scan_lines
 from tidyflow.sources.csv_files import (
     RECORD_FIELDS,
     csv_files,
@@ -41,6 +40,7 @@ from tidyflow.sources.csv_files import (
     read_csv_texts,
     surplus_fields,
 )
+from tidyflow.sources.csv_lines import csv_scan_lines
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,6 @@ FAILED = "failed"
 DUPLICATE_HEADER = "duplicate_header"
 NAMES_WITHOUT_AMOUNT = "no_amount_column"
 
-RESULT_COLUMNS = ["file_name", "record_no", "id", "name", "amount", "note", "status"]
-
-
 class ShortRowError(RuntimeError):
     """Raised when the job is asked to stop at a record that ends before its amount."""
 
@@ -97,9 +94,7 @@ def file_failure(header, records) -> F.Column:
 def extra_columns(header, fields) -> F.Column:
     """map<string,string> of the header columns other than the four record fields."""
     pairs = F.arrays_zip(header.alias("h"), fields.alias("v"))
-    others = F.filter(
-        pairs, lambda p: p["h"].isNotNull() & ~p["h"].isin(*RECORD_FIELDS)
-    )
+    others = F.filter(pairs, lambda p: p["h"].isNotNull() & ~p["h"].isin(*RECORD_FIELDS))
     return F.map_from_entries(F.transform(others, lambda p: F.struct(p["h"], p["v"])))
 
 
