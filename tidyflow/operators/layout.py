@@ -34,17 +34,24 @@ def write_clustered_copy(
     table: str,
     order: list[Column],
     partitions: int | None = None,
+    location: str | None = None,
 ) -> bool:
     """Save a clustered copy of ``df`` as catalog table ``table`` unless it exists.
 
     Returns True when the copy was written, False when it already existed.
     ``partitions`` (default: the session's shuffle partitions) sets the
-    number of files; size it so files land near a few hundred MB.
+    number of files; size it so files land near a few hundred MB.  Without
+    ``location`` the table is managed (in the session's warehouse) and
+    :func:`drop_copy` removes its files too; with it, the files stay at that
+    location when the table is dropped.
     """
     if spark.catalog.tableExists(table):
         return False
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered(df, order, n).write.mode("ignore").format("parquet").saveAsTable(table)
+    writer = clustered(df, order, n).write.mode("ignore").format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(table)
     return True
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidyflow.operators.layout import read_year, zone_fare_order, write_clustered_copy, write_year_partitioned
 from tidyflow.plans.trip_queries import TRIP_COLUMNS, zone_trips_by_fare
@@ -13,15 +12,21 @@ from tidyflow.session import scratch_path
 from tidyflow.sources.tables import read_table
 
 
-def zone_fare_copy(spark: SparkSession, trips: DataFrame, table: str, partitions: int | None = None) -> bool:
+def zone_fare_copy(
+    spark: SparkSession,
+    trips: DataFrame,
+    table: str,
+    partitions: int | None = None,
+    location: str | None = None,
+) -> bool:
     """Clustered copy of trips on (pickup_zone, fare_amount descending, trip_id)."""
-    return write_clustered_copy(spark, trips, table, zone_fare_order(), partitions)
+    return write_clustered_copy(spark, trips, table, zone_fare_order(), partitions, location)
 
 
 def zone_fare_clustered_copy_job(spark: SparkSession, tables_dir: str, zone: str = "JFK") -> DataFrame:
     """Query 2 answered from a new clustered copy of trips."""
     table = f"trips_zone_fare_{uuid.uuid4().hex[:12]}"
-    zone_fare_copy(spark, read_table(spark, tables_dir, "trips"), table)
+    zone_fare_copy(spark, read_table(spark, tables_dir, "trips"), table, location=scratch_path(spark, table))
     return zone_trips_by_fare(spark.table(table).select(*TRIP_COLUMNS), zone)
 
 
