@@ -58,8 +58,8 @@ def _nan_safe(rows):
     return {k: tuple("NaN" if isinstance(x, float) and x != x else x for x in v) for k, v in rows.items()}
 
 
-def _check(spark, folder, out, files, whole_files=False):
-    run = run_records_etl(spark, folder, out, whole_files=whole_files)
+def _check(spark, folder, out, files, whole_file_bytes=0):
+    run = run_records_etl(spark, folder, out, whole_file_bytes=whole_file_bytes)
     got = {
         (r.file_name, r.record_no): (r.id, r.name, r.amount, r.note, r.status)
         for r in read_etl_records(spark, out).collect()
@@ -78,7 +78,8 @@ def test_job_on_delivered_files(spark, sf_dir, scratch):
     _write(folder, files)
     out = os.path.join(scratch, "etl_out")
     first = _check(spark, folder, out, files)
-    again = _check(spark, folder, out, files, whole_files=True)
+    again = _check(spark, folder, out, files, whole_file_bytes=None)
+    _check(spark, folder, out, files, whole_file_bytes=3000)
     assert (first.records_seen, first.records_kept) == (again.records_seen, again.records_kept)
     assert read_etl_records(spark, out).count() == first.records_seen
 
@@ -96,11 +97,11 @@ ODD_FILES = [
 ]
 
 
-@pytest.mark.parametrize("whole_files", [False, True])
-def test_job_rules_on_odd_files(spark, scratch, whole_files):
-    folder = os.path.join(scratch, f"etl_odd_in_{whole_files}")
+@pytest.mark.parametrize("limit", [0, None, 40])
+def test_job_rules_on_odd_files(spark, scratch, limit):
+    folder = os.path.join(scratch, f"etl_odd_in_{limit}")
     _write(folder, ODD_FILES)
-    run = _check(spark, folder, os.path.join(scratch, f"etl_odd_out_{whole_files}"), ODD_FILES, whole_files)
+    run = _check(spark, folder, os.path.join(scratch, f"etl_odd_out_{limit}"), ODD_FILES, limit)
     causes = {r.file_name: r.cause for r in spark.read.parquet(run.failed_path).collect()}
     assert causes == {"c.csv": "no_amount_column", "e.csv": "duplicate_header"}
     kept = {r.record_no: r.extra for r in spark.read.parquet(run.kept_path).filter("file_name = 'g.csv'").collect()}

@@ -93,21 +93,21 @@ def test_trip_feed_stream_with_replay(spark, sf_dir, scratch):
     assert loaded.select("feed_file", "feed_row").exceptAll(feed.select("feed_file", "feed_row")).count() == 0
 
 
-@pytest.mark.parametrize("whole_files", [False, True])
-def test_records_etl_stream_matches_batch(spark, sf_dir, scratch, whole_files):
+@pytest.mark.parametrize("limit", [0, None])
+def test_records_etl_stream_matches_batch(spark, sf_dir, scratch, limit):
     import pyarrow.parquet as pq
     from tidyflow.plans.records_etl import read_etl_records, run_records_etl
 
     files = pq.read_table(os.path.join(sf_dir, "csv_drops.parquet")).to_pylist()
-    folder, out, ck = (os.path.join(scratch, f"etls_{x}_{whole_files}") for x in ("in", "out", "ck"))
+    folder, out, ck = (os.path.join(scratch, f"etls_{x}_{limit}") for x in ("in", "out", "ck"))
     os.makedirs(folder)
     for i in range(0, len(files), 4):
         for row in files[i : i + 4]:
             with open(os.path.join(folder, row["file_name"]), "w", encoding="utf-8", newline="") as f:
                 f.write(row["content"])
-        q = rs.start_records_etl_stream(spark, folder, out, ck, max_files_per_trigger=2, whole_files=whole_files)
+        q = rs.start_records_etl_stream(spark, folder, out, ck, max_files_per_trigger=2, whole_file_bytes=limit)
         q.awaitTermination()
-    batch_out = os.path.join(scratch, f"etls_batch_{whole_files}")
+    batch_out = os.path.join(scratch, f"etls_batch_{limit}")
     run = run_records_etl(spark, folder, batch_out)
     got, want = rs.read_etl_stream_records(spark, out), read_etl_records(spark, batch_out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

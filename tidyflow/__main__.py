@@ -1,6 +1,6 @@
 """Command line: run the cleaning job, load or generate trips, or print a report.
 
-    python -m tidyflow records-etl INPUT_FOLDER OUTPUT_FOLDER [--stop-at-short-row] [--whole-files]
+    python -m tidyflow records-etl INPUT_FOLDER OUTPUT_FOLDER [--stop-at-short-row] [--whole-file-bytes N]
     python -m tidyflow generate-trips TABLES_DIR TABLE_PATH [--n N] [--seed S]
     python -m tidyflow load-trip-feed TABLES_DIR TABLE_PATH
     python -m tidyflow report NAME TABLES_DIR [--limit N]
@@ -18,7 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidyflow.plans import csv_jobs, record_reports, trip_checks, trip_loading, trip_queries
-from tidyflow.plans.records_etl import run_records_etl
+from tidyflow.plans.records_etl import WHOLE_FILE_BYTES, run_records_etl
 from tidyflow.sources.tables import read_table
 
 REPORTS = {
@@ -56,7 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("input_folder")
     etl.add_argument("output_folder")
     etl.add_argument("--stop-at-short-row", action="store_true")
-    etl.add_argument("--whole-files", action="store_true")
+    etl.add_argument(
+        "--whole-file-bytes",
+        type=int,
+        default=WHOLE_FILE_BYTES,
+        help="files up to this size are read whole; larger ones as lines over many tasks",
+    )
     gen = sub.add_parser("generate-trips", help="generate trips into a table (appends when it exists)")
     gen.add_argument("tables_dir", help="folder holding code_lists.parquet")
     gen.add_argument("table_path")
@@ -78,7 +83,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tidyflow {args.command}").getOrCreate()
     if args.command == "records-etl":
         run = run_records_etl(
-            spark, args.input_folder, args.output_folder, args.stop_at_short_row, args.whole_files
+            spark, args.input_folder, args.output_folder, args.stop_at_short_row, args.whole_file_bytes
         )
         print(f"records seen {run.records_seen}, kept {run.records_kept}, failed files {run.failed_files}")
     elif args.command == "generate-trips":

@@ -13,10 +13,10 @@ Steps, all on Spark:
    (unconverted, with their reason), the failed files with their cause and
    the run counts, each replacing the previous run's output.
 
-Files are read as lines by Spark's splittable text reader, so a single
-huge file is read by many tasks (:mod:`tidyflow.sources.csv_lines`); for
-folders of small files, reading each file whole makes steps 1-3 one narrow
-stage with no shuffle.  The classified rows are persisted once so the four
+Files up to 64 MiB are read whole, which makes steps 1-3 one narrow stage
+with no shuffle; larger files are read as lines by Spark's splittable text
+reader, so a single huge file is read by many tasks
+(:mod:`tidyflow.sources.csv_lines`).  The classified rows are persisted once so the four
 outputs do not parse the files again; lost blocks are recomputed from the
 lineage.
 """
@@ -246,30 +246,46 @@ def write_outputs(
     return run
 
 
+WHOLE_FILE_BYTES = 64 * 1024 * 1024
+
+
+def classify_folder(
+    spark: SparkSession, files: str | list[str], whole_file_bytes: int | None = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """Classified records (as :func:`classify_files`) of the CSV files in a folder or list.
+
+    Files up to ``whole_file_bytes`` are read whole, one task each (their
+    size bounds that task); larger files are read as lines and split over
+    as many tasks as they have blocks.  Each file is read by exactly one of
+    the two readers: the size test prunes files before they are opened.
+    ``None`` reads every file whole; 0 reads every file as lines.
+    """
+    if whole_file_bytes is None:
+        return classify_files(read_csv_texts(spark, files))
+    whole = classify_files(read_csv_texts(spark, files, max_bytes=whole_file_bytes))
+    headers, scanned = csv_scan_lines(spark, files, min_bytes=whole_file_bytes + 1)
+    return whole.unionByName(classify_scanned(headers, scanned))
+
+
 def run_records_etl(
     spark: SparkSession,
     input_folder: str,
     output_folder: str,
     stop_at_short_row: bool = False,
-    whole_files: bool = False,
+    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
 ) -> EtlRun:
     """Read every CSV file in ``input_folder`` and write the cleaned outputs.
 
     ``stop_at_short_row`` stops the run, before anything is written, at the
     first record that ends before its amount field; by default such records
-    are rejected as ``short_row``.  Files are read as lines, split over as
-    many tasks as they have blocks; ``whole_files`` reads each file as one
-    text instead, which is faster for many small files but puts each file
-    on one task.
+    are rejected as ``short_row``.  Files larger than ``whole_file_bytes``
+    are read as lines by many tasks (see :func:`classify_folder`).
     """
     if not input_folder:
         raise ValueError("records_etl needs an input folder")
     if not output_folder:
         raise ValueError("records_etl needs an output folder")
-    if whole_files:
-        return run_records_etl_on_texts(read_csv_texts(spark, input_folder), output_folder, stop_at_short_row)
-    headers, scanned = csv_scan_lines(spark, input_folder)
-    return write_outputs(classify_scanned(headers, scanned), output_folder, stop_at_short_row)
+    return write_outputs(classify_folder(spark, input_folder, whole_file_bytes), output_folder, stop_at_short_row)
 
 
 def read_etl_records(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -22,14 +22,17 @@ from tidyflow.functions.csvtext import split_fields, split_records, strip_byte_o
 RECORD_FIELDS = ["id", "name", "amount", "note"]
 
 
-def read_csv_texts(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_texts(spark: SparkSession, folder: str | list[str], max_bytes: int | None = None) -> DataFrame:
     """Whole-file texts of the CSV files in ``folder``: ``file_name``, ``content``.
 
     Files are read as UTF-8, one row per file; a zero-length file gives no
-    row (it holds no records).  A missing folder is an error raised by the
-    read (``PATH_NOT_FOUND``).
+    row (it holds no records).  With ``max_bytes`` only files up to that
+    size are read (the size test prunes files before any is opened).  A
+    missing folder is an error raised by the read (``PATH_NOT_FOUND``).
     """
     texts = spark.read.text(folder, wholetext=True)
+    if max_bytes is not None:
+        texts = texts.filter(F.col("_metadata.file_size") <= F.lit(max_bytes))
     return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
 
 

@@ -35,14 +35,17 @@ from pyspark.sql import functions as F
 from tidyflow.functions.csvtext import BYTE_ORDER_MARK, split_fields
 
 
-def read_csv_lines(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+def read_csv_lines(spark: SparkSession, folder: str | list[str], min_bytes: int | None = None) -> DataFrame:
     """Physical lines of the files in ``folder`` (or a list of files), with their place in the file.
 
     Columns: file_path, file_name, block_start (byte offset of the block
     that holds the line), pos (increasing with the line's place within its
-    block), line (without its line feed; a CRLF line keeps its CR).
+    block), line (without its line feed; a CRLF line keeps its CR).  With
+    ``min_bytes`` only files of at least that size are read.
     """
     lines = spark.read.text(folder, lineSep="\n")
+    if min_bytes is not None:
+        lines = lines.filter(F.col("_metadata.file_size") >= F.lit(min_bytes))
     return lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -130,7 +133,9 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     return single.unionByName(spread)
 
 
-def csv_scan_lines(spark: SparkSession, folder: str | list[str]) -> tuple[DataFrame, DataFrame]:
+def csv_scan_lines(
+    spark: SparkSession, folder: str | list[str], min_bytes: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Headers and records of the CSV files in ``folder``, read splittably.
 
     Returns ``(headers, records)``: headers has one row per non-empty file
@@ -140,7 +145,7 @@ def csv_scan_lines(spark: SparkSession, folder: str | list[str]) -> tuple[DataFr
     header join is a plain equi-join: adaptive execution broadcasts the
     header table when it is small and splits a file that is hot.
     """
-    records = records_from_lines(read_csv_lines(spark, folder))
+    records = records_from_lines(read_csv_lines(spark, folder, min_bytes))
     headers = records.filter(F.col("record_idx") == 1).select(
         "file_path", "file_name", split_fields(F.col("text")).alias("header")
     )

@@ -10,13 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidyflow.operators.cleaning import KEPT, REASONS, classify
 from tidyflow.plans.records_etl import (
     FAILED,
-    classify_files,
-    classify_scanned,
+    WHOLE_FILE_BYTES,
+    classify_folder,
     failed_output,
     kept_output,
     rejected_output,
 )
-from tidyflow.sources.csv_lines import csv_scan_lines
 from tidyflow.streaming.sinks import read_batches, replace_table, write_batch
 
 RAW_RECORDS_SCHEMA = (
@@ -124,17 +123,16 @@ def start_records_etl_stream(
     available_now: bool = True,
     interval: str = "1 minute",
     max_files_per_trigger: int | None = 1000,
-    whole_files: bool = False,
+    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
 ) -> StreamingQuery:
     """The cleaning job over CSV files as they arrive in ``input_folder``.
 
-    Every file is handled whole within one micro-batch.  By default the
-    stream only lists new files (a ``binaryFile`` source with the content
-    column pruned, so nothing is read there) and each micro-batch reads its
-    files with the splittable line reader, so a huge file is still read by
-    many tasks; the batch's file list is bounded by
-    ``max_files_per_trigger``.  With ``whole_files`` the stream reads each
-    file as one text row instead.
+    The stream only lists new files (a ``binaryFile`` source with the
+    content column pruned, so nothing is read there); each micro-batch then
+    reads its own files as the batch job does (:func:`classify_folder`:
+    small files whole, large files as lines over many tasks).  Every file is
+    handled whole within one micro-batch; the batch's file list is bounded
+    by ``max_files_per_trigger``.
 
     Per batch the job appends kept records, rejected records, failed files
     and a ledger row of the batch's counts; running totals are the sums of
@@ -146,9 +144,18 @@ def start_records_etl_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     out = output_folder.rstrip("/")
+    files = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .load(input_folder)
+        .select("path")
+    )
 
-    def write_classified(classified: DataFrame, batch_id: int) -> None:
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]
+        if not paths:
+            return
+        classified = classify_folder(spark, paths, whole_file_bytes).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             write_batch(kept_output(classified), f"{out}/kept", batch_id)
             write_batch(rejected_output(classified), f"{out}/rejected", batch_id)
@@ -161,28 +168,6 @@ def start_records_etl_stream(
         finally:
             classified.unpersist()
 
-    if whole_files:
-        files = reader.text(input_folder, wholetext=True).select(
-            F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content")
-        )
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            write_classified(classify_files(batch), batch_id)
-
-    else:
-        files = (
-            reader.format("binaryFile")
-            .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .load(input_folder)
-            .select("path")
-        )
-
-        def write(batch: DataFrame, batch_id: int) -> None:
-            paths = [r.path for r in batch.collect()]
-            if paths:
-                headers, scanned = csv_scan_lines(spark, paths)
-                write_classified(classify_scanned(headers, scanned), batch_id)
-
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
