@@ -263,10 +263,18 @@ def classify_folder(
     if whole_file_bytes is None:
         return classify_files(read_csv_texts(spark, files))
     whole = classify_files(read_csv_texts(spark, files, max_bytes=whole_file_bytes))
+    if not _has_file_larger_than(spark, files, whole_file_bytes):
+        return whole
     headers, scanned = csv_scan_lines(spark, files, min_bytes=whole_file_bytes + 1)
     return whole.unionByName(classify_scanned(headers, scanned))
 
 
+def _has_file_larger_than(spark: SparkSession, files: str | list[str], limit: int) -> bool:
+    """Whether any file is larger than ``limit`` bytes, from the file listing alone."""
+    listing = spark.read.format("binaryFile").load(files).select("path", "length")
+    return bool(listing.filter(F.col("length") > F.lit(limit)).limit(1).collect())
+
+
 def run_records_etl(
     spark: SparkSession,
     input_folder: str,
