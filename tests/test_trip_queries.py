@@ -21,6 +21,7 @@ CASES = [
     (q.trips_per_year_job, q.TRIPS_PER_YEAR_SQL, False),
     (q.trip_time_anomalies_job, q.TRIP_TIME_ANOMALIES_SQL, False),
     (q.revenue_by_zone_month_job, q.REVENUE_BY_ZONE_MONTH_SQL, True),
+    (q.zone_pair_trips_job, q.ZONE_PAIR_TRIPS_SQL, True),
 ]
 
 

@@ -30,6 +30,7 @@ REPORTS = {
     "revenue_by_zone_payment": trip_queries.revenue_by_zone_payment_job,
     "revenue_by_zone_month": trip_queries.revenue_by_zone_month_job,
     "fare_quantiles_by_zone": trip_queries.fare_quantiles_by_zone_job,
+    "zone_pair_trips": trip_queries.zone_pair_trips_job,
     "trips_per_year": trip_queries.trips_per_year_job,
     "trip_time_anomalies": trip_queries.trip_time_anomalies_job,
     "trip_key_audit": trip_checks.trip_key_audit_job,

@@ -297,3 +297,35 @@ def fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def fare_quantiles_by_zone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fare_quantiles_by_zone(read_table(spark, tables_dir, "trips"))
+
+
+def zone_pair_trips(trips: DataFrame) -> DataFrame:
+    """Trips, exact revenue and average distance (4 places) per (pickup zone, dropoff zone).
+
+    Null zones are values of their own.  Pairs with the most trips come
+    first, then by pickup and dropoff zone.
+    """
+    return (
+        trips.groupBy("pickup_zone", "dropoff_zone")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            money_sum("total_amount").alias("revenue"),
+            F.round(F.avg("trip_distance"), 4).alias("avg_distance"),
+        )
+        .orderBy(
+            F.col("trips").desc(), F.col("pickup_zone").asc_nulls_first(), F.col("dropoff_zone").asc_nulls_first()
+        )
+    )
+
+
+ZONE_PAIR_TRIPS_SQL = """
+SELECT pickup_zone, dropoff_zone, COUNT(*) AS trips,
+       CAST(SUM(total_amount) AS DECIMAL(38,2)) AS revenue, ROUND(AVG(trip_distance), 4) AS avg_distance
+FROM trips
+GROUP BY pickup_zone, dropoff_zone
+ORDER BY trips DESC, pickup_zone ASC NULLS FIRST, dropoff_zone ASC NULLS FIRST
+"""
+
+
+def zone_pair_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_pair_trips(read_table(spark, tables_dir, "trips"))
