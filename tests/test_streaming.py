@@ -67,14 +67,20 @@ def test_run_counts_stream(spark, sf_dir, scratch):
         q.awaitTermination()
         seen.append(spark.read.parquet(out).collect()[0].records_seen)
     assert seen == sorted(seen)
+    _replay_last_batch(ck)
+    q = start()
+    q.awaitTermination()
     assert tuple(spark.read.parquet(out).collect()[0]) == tuple(run_counts(raw).collect()[0])
 
 
-def test_revenue_stream(spark, sf_dir, scratch):
+def test_revenue_stream_with_replay(spark, sf_dir, scratch):
     trips = read_table(spark, sf_dir, "trips")
     src, out, ck = (os.path.join(scratch, f"rev_{x}") for x in ("src", "out", "ck"))
-    _feed(_slices(trips, ["trip_id"]), src,
-          lambda: ts.start_revenue_by_zone_stream(spark, src, out, ck, max_files_per_trigger=2))
+    start = lambda: ts.start_revenue_by_zone_stream(spark, src, out, ck, max_files_per_trigger=2)
+    _feed(_slices(trips, ["trip_id"]), src, start)
+    _replay_last_batch(ck)
+    q = start()
+    q.awaitTermination()
     assert ts.read_revenue_by_zone(spark, out).collect() == revenue_by_zone(trips).collect()
 
 
