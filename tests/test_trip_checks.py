@@ -15,6 +15,7 @@ CASES = [
     (c.duplicate_trip_content_job, c.DUPLICATE_TRIP_CONTENT_SQL),
     (c.unknown_zones_job, c.UNKNOWN_ZONES_SQL),
     (c.feed_repeated_rows_job, c.FEED_REPEATED_ROWS_SQL),
+    (c.duplicate_trip_members_job, c.DUPLICATE_TRIP_MEMBERS_SQL),
 ]
 
 
@@ -57,3 +58,14 @@ def test_repeated_content_treats_zero_signs_and_nulls_as_equal(spark):
     assert got == [(1, [1, 2], 2), (3, [3, 4], 2)]
     rep = sorted(tuple(r) for r in audit.repeated_content(df, ["d", "s", "t"], ["k"], ["first_k"]).collect())
     assert rep == [(1, 2), (3, 2)]
+
+
+def test_duplicate_members_agree_with_groups(spark, sf_dir):
+    groups = {r.first_trip_id: (sorted(r.trip_ids), r.copies) for r in c.duplicate_trip_content_job(spark, sf_dir).collect()}
+    members = {}
+    for r in c.duplicate_trip_members_job(spark, sf_dir).collect():
+        members.setdefault(r.first_trip_id, []).append((r.trip_id, r.copies))
+    assert set(groups) == set(members)
+    for first, (ids, copies) in groups.items():
+        assert sorted(t for t, _ in members[first]) == ids
+        assert {n for _, n in members[first]} == {copies}

@@ -108,6 +108,33 @@ def duplicate_rows_by_content(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def duplicate_members(df: DataFrame, key: str) -> DataFrame:
+    """One row per row of a duplicate group: its key, the group's smallest key, the group size.
+
+    The scalable form of :func:`duplicate_rows_by_content`: groups are
+    summarised with a partial aggregate (a group of copies holding a third
+    of all rows adds one row per task), then joined back to the candidate
+    rows on fingerprint and content with null-safe equality.  Adaptive
+    execution broadcasts the group summary when it is small, or splits the
+    hot group's side of the join when it is not.
+    """
+    values = [c for c in df.columns if c != key]
+    candidates = rows_with_repeated_content(df, values).withColumn("__fp", content_fingerprint(df, values))
+    groups = (
+        candidates.groupBy("__fp", *values)
+        .agg(F.min(key).alias(f"first_{key}"), F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") >= 2)
+    )
+    g = groups.alias("g")
+    c = candidates.alias("c")
+    same = F.col("c.__fp") == F.col("g.__fp")
+    for v in values:
+        same = same & F.col(f"c.{v}").eqNullSafe(F.col(f"g.{v}"))
+    return c.join(g, on=same, how="inner").select(
+        F.col(f"g.first_{key}").alias(f"first_{key}"), F.col(f"c.{key}").alias(key), F.col("g.copies").alias("copies")
+    )
+
+
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     """Display text of a min or max value in the column's own type."""
     if isinstance(dtype, T.TimestampNTZType):

@@ -67,6 +67,19 @@ DUPLICATE_TRIP_CONTENT_SQL = (
 )
 
 
+def duplicate_trip_members_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per trip that shares its content (all columns but the key) with another."""
+    return audit.duplicate_members(read_table(spark, tables_dir, "trips").select(*TRIP_COLUMNS), "trip_id")
+
+
+DUPLICATE_TRIP_MEMBERS_SQL = (
+    "SELECT MIN(trip_id) OVER w AS first_trip_id, trip_id, COUNT(*) OVER w AS copies FROM trips "
+    "WINDOW w AS (PARTITION BY "
+    + ", ".join(FEED_VALUE_COLUMNS)
+    + ") QUALIFY COUNT(*) OVER w >= 2"
+)
+
+
 def unknown_zones(trips: DataFrame, codes: DataFrame) -> DataFrame:
     """Zone values, per zone column, that are not exactly one of the listed zones.
 
