@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidyflow.operators.cleaning import KEPT, REASONS, classify
+from tidyflow.operators.cleaning import KEPT, classify
 from tidyflow.plans.records_etl import (
     FAILED,
     WHOLE_FILE_BYTES,
