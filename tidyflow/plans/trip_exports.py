@@ -41,9 +41,14 @@ TRIP_SAMPLE_EXPORT_SQL = "SELECT * FROM trips ORDER BY trip_id LIMIT 10"
 
 
 def trips_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole trip table exported as CSV and read back with the trip types."""
+    """The whole trip table exported as CSV and read back with the trip types.
+
+    Every non-null value is quoted, so text with leading or trailing spaces,
+    tabs or no-break spaces survives any CSV reader; a null is an empty
+    field and an empty string is ``""``.
+    """
     folder = scratch_path(spark, "trips-csv")
-    write_csv(read_table(spark, tables_dir, "trips").select(*TRIP_COLUMNS), folder)
+    write_csv(read_table(spark, tables_dir, "trips").select(*TRIP_COLUMNS), folder, quote_all=True)
     return read_trips_csv(spark, folder)
 
 

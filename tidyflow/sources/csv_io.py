@@ -42,9 +42,17 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV part files into ``folder``."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(folder)
+def write_csv(df: DataFrame, folder: str, mode: str = "overwrite", quote_all: bool = False) -> None:
+    """Write ``df`` as headered CSV part files into ``folder``.
+
+    By default values are quoted only when they hold a comma, a quote or a
+    line break; ``quote_all`` quotes every non-null value, so leading and
+    trailing spaces are also protected from readers that trim.
+    """
+    writer = df.write.mode(mode).options(**WRITE_OPTIONS)
+    if quote_all:
+        writer = writer.option("quoteAll", "true")
+    writer.csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
