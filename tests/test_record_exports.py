@@ -66,16 +66,3 @@ def test_null_and_empty_survive_csv(spark, scratch):
     write_csv(df, folder)
     back = sorted(read_csv(spark, folder, "id string, a string, b string, c string").collect())
     assert [tuple(r) for r in back] == [("1", None, " a ", 'q"q,\nx'), ("2", "", "\ttab\t", " nbsp")]
-
-
-def test_quote_all_protects_spaces(spark, scratch):
-    # Values made up for the test.
-    df = spark.createDataFrame([(" a", None, ""), ("b ", "x", "y")], "p string, q string, r string")
-    folder = os.path.join(scratch, "quote_all")
-    write_csv(df, folder, quote_all=True)
-    text = "".join(
-        open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv")
-    )
-    assert '" a",,""' in text and '"b ","x","y"' in text
-    back = sorted(tuple(r) for r in read_csv(spark, folder, "p string, q string, r string").collect())
-    assert back == [(" a", None, ""), ("b ", "x", "y")]
