@@ -143,3 +143,17 @@ def test_command_line(spark, scratch, capsys):
     assert "records seen" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["records-etl"])
+
+
+def test_csv_outputs_read_back_the_same(spark, scratch):
+    folder = os.path.join(scratch, "etl_csv_in")
+    _write(folder, ODD_FILES)
+    parquet_out, csv_out = os.path.join(scratch, "etl_parquet_out"), os.path.join(scratch, "etl_csv_out")
+    run_records_etl(spark, folder, parquet_out)
+    run_records_etl(spark, folder, csv_out, output_format="csv")
+    a = read_etl_records(spark, parquet_out)
+    b = read_etl_records(spark, csv_out, output_format="csv")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    extra = {r.record_no: r.extra for r in spark.read.options(header=True, multiLine=True, escape='"').csv(
+        os.path.join(csv_out, "kept")).filter("file_name = 'g.csv'").collect()}
+    assert extra == {"2": '{"channel":""}'}

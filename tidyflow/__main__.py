@@ -1,6 +1,6 @@
 """Command line: run the cleaning job, load or generate trips, or print a report.
 
-    python -m tidyflow records-etl INPUT_FOLDER OUTPUT_FOLDER [--stop-at-short-row] [--whole-file-bytes N]
+    python -m tidyflow records-etl INPUT_FOLDER OUTPUT_FOLDER [--stop-at-short-row] [--format csv] [--whole-file-bytes N]
     python -m tidyflow generate-trips TABLES_DIR TABLE_PATH [--n N] [--seed S]
     python -m tidyflow load-trip-feed TABLES_DIR TABLE_PATH
     python -m tidyflow report NAME TABLES_DIR [--limit N]
@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("input_folder")
     etl.add_argument("output_folder")
     etl.add_argument("--stop-at-short-row", action="store_true")
+    etl.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of kept and rejected records")
     etl.add_argument(
         "--whole-file-bytes",
         type=int,
@@ -84,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tidyflow {args.command}").getOrCreate()
     if args.command == "records-etl":
         run = run_records_etl(
-            spark, args.input_folder, args.output_folder, args.stop_at_short_row, args.whole_file_bytes
+            spark, args.input_folder, args.output_folder, args.stop_at_short_row, args.whole_file_bytes, args.format
         )
         print(f"records seen {run.records_seen}, kept {run.records_kept}, failed files {run.failed_files}")
     elif args.command == "generate-trips":

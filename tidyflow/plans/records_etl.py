@@ -40,6 +40,7 @@ from tidyflow.sources.csv_files import (
     read_csv_texts,
     surplus_fields,
 )
+from tidyflow.sources.csv_io import read_csv, write_csv
 from tidyflow.sources.csv_lines import csv_scan_lines
 
 log = logging.getLogger(__name__)
@@ -235,8 +236,8 @@ def write_outputs(
             raise ShortRowError(f"record {first.record_no} of {first.file_name} ends before its amount field")
         counts = counts.select("records_seen", "records_kept")
         out = output_folder.rstrip("/")
-        kept_output(classified).write.mode("overwrite").format(output_format).save(f"{out}/kept")
-        rejected_output(classified).write.mode("overwrite").format(output_format).save(f"{out}/rejected")
+        _write_records(kept_output(classified), f"{out}/kept", output_format)
+        _write_records(rejected_output(classified), f"{out}/rejected", output_format)
         failed_output(classified).write.mode("overwrite").parquet(f"{out}/failed_files")
         counts.write.mode("overwrite").parquet(f"{out}/counts")
     finally:
@@ -246,6 +247,17 @@ def write_outputs(
     return run
 
 
+def _write_records(records: DataFrame, path: str, output_format: str) -> None:
+    """Parquet keeps every column as is; CSV holds ``extra`` and ``surplus`` as JSON text."""
+    if output_format == "parquet":
+        records.write.mode("overwrite").parquet(path)
+    elif output_format == "csv":
+        flat = records.withColumn("extra", F.to_json("extra")).withColumn("surplus", F.to_json("surplus"))
+        write_csv(flat, path)
+    else:
+        raise ValueError(f"unsupported output format {output_format!r}")
+
+
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 
@@ -281,28 +293,47 @@ def run_records_etl(
     output_folder: str,
     stop_at_short_row: bool = False,
     whole_file_bytes: int | None = WHOLE_FILE_BYTES,
+    output_format: str = "parquet",
 ) -> EtlRun:
     """Read every CSV file in ``input_folder`` and write the cleaned outputs.
 
     ``stop_at_short_row`` stops the run, before anything is written, at the
     first record that ends before its amount field; by default such records
     are rejected as ``short_row``.  Files larger than ``whole_file_bytes``
-    are read as lines by many tasks (see :func:`classify_folder`).
+    are read as lines by many tasks (see :func:`classify_folder`).  Kept and
+    rejected records are written as Parquet, or as headered CSV with
+    ``output_format="csv"``.
     """
     if not input_folder:
         raise ValueError("records_etl needs an input folder")
     if not output_folder:
         raise ValueError("records_etl needs an output folder")
-    return write_outputs(classify_folder(spark, input_folder, whole_file_bytes), output_folder, stop_at_short_row)
+    classified = classify_folder(spark, input_folder, whole_file_bytes)
+    return write_outputs(classified, output_folder, stop_at_short_row, output_format)
+
+
+KEPT_CSV_SCHEMA = (
+    "file_name string, record_no int, id string, name string, amount double, note string, extra string, surplus string"
+)
+REJECTED_CSV_SCHEMA = (
+    "file_name string, record_no int, id string, name string, amount string, note string, extra string, "
+    "surplus string, reject_reason string"
+)
 
 
-def read_etl_records(spark: SparkSession, output_folder: str) -> DataFrame:
+def read_etl_records(spark: SparkSession, output_folder: str, output_format: str = "parquet") -> DataFrame:
     """Kept and rejected records of a run, as one table with their status."""
     out = output_folder.rstrip("/")
-    kept = spark.read.parquet(f"{out}/kept").select(
+    if output_format == "csv":
+        kept_table = read_csv(spark, f"{out}/kept", KEPT_CSV_SCHEMA)
+        rejected_table = read_csv(spark, f"{out}/rejected", REJECTED_CSV_SCHEMA)
+    else:
+        kept_table = spark.read.parquet(f"{out}/kept")
+        rejected_table = spark.read.parquet(f"{out}/rejected")
+    kept = kept_table.select(
         "file_name", "record_no", "id", "name", "amount", "note", F.lit(KEPT).alias("status")
     )
-    rejected = spark.read.parquet(f"{out}/rejected").select(
+    rejected = rejected_table.select(
         "file_name", "record_no", "id", "name", F.lit(None).cast("double").alias("amount"), "note",
         F.col("reject_reason").alias("status"),
     )
