@@ -144,9 +144,7 @@ def classify_scanned(headers: DataFrame, scanned: DataFrame) -> DataFrame:
     ``headers`` has one row per file (file_path, file_name, header) and
     ``scanned`` one row per record (file_path, file_name, record_no, header,
     fields).  A file without an amount column fails when any of its records
-    has a non-empty name; those files are found with one small aggregate and
-    removed with an anti join, which adaptive execution broadcasts when the
-    list is small.
+    has a non-empty name.
     """
     h, f = F.col("header"), F.col("fields")
     picked = scanned.filter(~has_duplicate_names(h)).select(
@@ -158,12 +156,23 @@ def classify_scanned(headers: DataFrame, scanned: DataFrame) -> DataFrame:
         extra_columns(h, f).alias("extra"),
         surplus_fields(h, f).alias("surplus"),
     )
-    named_without_amount = (
-        picked.filter(~F.array_contains(h, F.lit("amount")) & F.coalesce(F.col("name") != F.lit(""), F.lit(False)))
-        .select("file_path")
-        .distinct()
-    )
-    accepted = picked.join(named_without_amount, on="file_path", how="left_anti")
+    # Files without an amount column come from the header table (one row per
+    # file); only their records are searched for a name, and the joins use
+    # broadcasts bounded by the header count, so a hot file never meets a
+    # shuffle keyed by file.
+    no_amount = headers.filter(~F.array_contains(h, F.lit("amount"))).select("file_path")
+    n_no_amount = no_amount.limit(MAX_BROADCAST_FILES + 1).count()
+    if n_no_amount == 0:
+        named_without_amount = no_amount
+        accepted = picked
+    else:
+        small = n_no_amount <= MAX_BROADCAST_FILES
+        candidates = picked.join(F.broadcast(no_amount) if small else no_amount, on="file_path", how="left_semi")
+        named_without_amount = (
+            candidates.filter(F.coalesce(F.col("name") != F.lit(""), F.lit(False))).select("file_path").distinct()
+        )
+        side = F.broadcast(named_without_amount) if small else named_without_amount
+        accepted = picked.join(side, on="file_path", how="left_anti")
     classified = classify(accepted).select(
         "file_name", "record_no", *RECORD_FIELDS, "extra", "surplus",
         F.lit(None).cast("string").alias("cause"), "status", "amount_value",
@@ -171,10 +180,10 @@ def classify_scanned(headers: DataFrame, scanned: DataFrame) -> DataFrame:
     duplicate = headers.filter(has_duplicate_names(h)).select(
         "file_name", F.lit(DUPLICATE_HEADER).alias("cause")
     )
-    no_amount = named_without_amount.join(headers, on="file_path", how="inner").select(
+    named_files = named_without_amount.join(headers, on="file_path", how="inner").select(
         "file_name", F.lit(NAMES_WITHOUT_AMOUNT).alias("cause")
     )
-    failed = duplicate.unionByName(no_amount).select(
+    failed = duplicate.unionByName(named_files).select(
         "file_name",
         F.lit(None).cast("int").alias("record_no"),
         *[F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS],
@@ -260,9 +269,16 @@ def _write_records(records: DataFrame, path: str, output_format: str) -> None:
 
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+# File lists (one row per file read as lines) up to this many rows are
+# broadcast; beyond it they are joined without a broadcast.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 def classify_folder(
-    spark: SparkSession, files: str | list[str], whole_file_bytes: int | None = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    files: str | list[str],
+    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
+    cache: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Classified records (as :func:`classify_files`) of the CSV files in a folder or list.
 
@@ -270,7 +286,9 @@ def classify_folder(
     size bounds that task); larger files are read as lines and split over
     as many tasks as they have blocks.  Each file is read by exactly one of
     the two readers: the size test prunes files before they are opened.
-    ``None`` reads every file whole; 0 reads every file as lines.
+    ``None`` reads every file whole; 0 reads every file as lines.  When a
+    ``cache`` list is given, the records read as lines are persisted (they
+    feed several branches) and appended to it for the caller to unpersist.
     """
     if whole_file_bytes is None:
         return classify_files(read_csv_texts(spark, files))
@@ -278,6 +296,10 @@ def classify_folder(
     if not _has_file_larger_than(spark, files, whole_file_bytes):
         return whole
     headers, scanned = csv_scan_lines(spark, files, min_bytes=whole_file_bytes + 1)
+    if cache is not None:
+        headers = headers.persist(StorageLevel.MEMORY_AND_DISK)
+        scanned = scanned.persist(StorageLevel.MEMORY_AND_DISK)
+        cache += [headers, scanned]
     return whole.unionByName(classify_scanned(headers, scanned))
 
 
@@ -308,8 +330,13 @@ def run_records_etl(
         raise ValueError("records_etl needs an input folder")
     if not output_folder:
         raise ValueError("records_etl needs an output folder")
-    classified = classify_folder(spark, input_folder, whole_file_bytes)
-    return write_outputs(classified, output_folder, stop_at_short_row, output_format)
+    cache: list[DataFrame] = []
+    try:
+        classified = classify_folder(spark, input_folder, whole_file_bytes, cache)
+        return write_outputs(classified, output_folder, stop_at_short_row, output_format)
+    finally:
+        for df in cache:
+            df.unpersist()
 
 
 KEPT_CSV_SCHEMA = (

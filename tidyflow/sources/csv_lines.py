@@ -59,8 +59,24 @@ def _without_cr(text):
     return F.regexp_replace(text, F.lit("\r\\z"), F.lit(""))
 
 
+# The block table has one row per block; beyond this many rows it is joined
+# without a broadcast.
+MAX_BROADCAST_BLOCKS = 1_000_000
+
+
+def small_side(table: DataFrame, max_rows: int) -> DataFrame:
+    """``table`` marked for broadcast when it has at most ``max_rows`` rows, else as is."""
+    n = table.limit(max_rows + 1).count()
+    return F.broadcast(table) if n <= max_rows else table
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Records rebuilt from lines: file_path, file_name, record_idx (1 = header), text."""
+    """Records rebuilt from lines: file_path, file_name, record_idx (1 = header), text.
+
+    The per-block table is broadcast to the lines when it has at most
+    ``MAX_BROADCAST_BLOCKS`` rows (one per input block, so it grows with the
+    input only by a factor of the block size).
+    """
     in_block = Window.partitionBy("file_path", "block_start").orderBy("pos")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
@@ -100,7 +116,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         "file_path", "block_start", "bp", "starts_before"
     )
 
-    placed = step3.join(blocks, on=["file_path", "block_start"], how="inner")
+    placed = step3.join(small_side(blocks, MAX_BROADCAST_BLOCKS), on=["file_path", "block_start"], how="inner")
     parity_before = (F.col("bp") + F.col("qx")) % 2
     placed = placed.select(
         "file_path",
@@ -145,7 +161,8 @@ def csv_scan_lines(
     header join is a plain equi-join: adaptive execution broadcasts the
     header table when it is small and splits a file that is hot.
     """
-    records = records_from_lines(read_csv_lines(spark, folder, min_bytes))
+    lines = read_csv_lines(spark, folder, min_bytes)
+    records = records_from_lines(lines)
     headers = records.filter(F.col("record_idx") == 1).select(
         "file_path", "file_name", split_fields(F.col("text")).alias("header")
     )
@@ -154,7 +171,13 @@ def csv_scan_lines(
         (F.col("record_idx") - 1).cast("int").alias("record_no"),
         split_fields(F.col("text")).alias("fields"),
     )
-    scanned = body.join(headers, on="file_path", how="inner").select(
+    # One header per file and every file has at least one block, so the
+    # header table is no larger than the block table checked above; joining
+    # it by broadcast keeps a file that holds a third of all records off a
+    # single reducer.
+    n_blocks = lines.select("file_path", "block_start").distinct().limit(MAX_BROADCAST_BLOCKS + 1).count()
+    header_side = F.broadcast(headers) if n_blocks <= MAX_BROADCAST_BLOCKS else headers
+    scanned = body.join(header_side, on="file_path", how="inner").select(
         "file_path", "file_name", "record_no", "header", "fields"
     )
     return headers, scanned

@@ -155,7 +155,9 @@ def start_records_etl_stream(
         paths = [r.path for r in batch.collect()]
         if not paths:
             return
-        classified = classify_folder(spark, paths, whole_file_bytes).persist(StorageLevel.MEMORY_AND_DISK)
+        cache: list[DataFrame] = []
+        classified = classify_folder(spark, paths, whole_file_bytes, cache).persist(StorageLevel.MEMORY_AND_DISK)
+        cache.append(classified)
         try:
             write_batch(kept_output(classified), f"{out}/kept", batch_id)
             write_batch(rejected_output(classified), f"{out}/rejected", batch_id)
@@ -166,7 +168,8 @@ def start_records_etl_stream(
             )
             write_batch(ledger, f"{out}/counts", batch_id)
         finally:
-            classified.unpersist()
+            for df in cache:
+                df.unpersist()
 
     writer = files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
