@@ -64,14 +64,13 @@ def _without_cr(text):
 MAX_BROADCAST_BLOCKS = 1_000_000
 
 
-def small_side(table: DataFrame, max_rows: int) -> DataFrame:
-    """``table`` marked for broadcast when it has at most ``max_rows`` rows, else as is."""
-    n = table.limit(max_rows + 1).count()
-    return F.broadcast(table) if n <= max_rows else table
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Records rebuilt from lines: file_path, file_name, record_idx (1 = header), text."""
+    return _records_and_block_count(lines)[0]
 
 
-def records_from_lines(lines: DataFrame) -> DataFrame:
-    """Records rebuilt from lines: file_path, file_name, record_idx (1 = header), text.
+def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
+    """Records rebuilt from lines, and the number of blocks (capped at the broadcast bound + 1).
 
     The per-block table is broadcast to the lines when it has at most
     ``MAX_BROADCAST_BLOCKS`` rows (one per input block, so it grows with the
@@ -116,7 +115,9 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
         "file_path", "block_start", "bp", "starts_before"
     )
 
-    placed = step3.join(small_side(blocks, MAX_BROADCAST_BLOCKS), on=["file_path", "block_start"], how="inner")
+    n_blocks = blocks.limit(MAX_BROADCAST_BLOCKS + 1).count()
+    block_side = F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS else blocks
+    placed = step3.join(block_side, on=["file_path", "block_start"], how="inner")
     parity_before = (F.col("bp") + F.col("qx")) % 2
     placed = placed.select(
         "file_path",
@@ -146,7 +147,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
             _without_cr(F.array_join(F.transform("parts", lambda p: p["line"]), "\n")).alias("text"),
         )
     )
-    return single.unionByName(spread)
+    return single.unionByName(spread), n_blocks
 
 
 def csv_scan_lines(
@@ -157,12 +158,11 @@ def csv_scan_lines(
     Returns ``(headers, records)``: headers has one row per non-empty file
     (file_path, file_name, header); records has one row per record after
     the header (file_path, file_name, record_no, header, fields), the shape
-    of :func:`tidyflow.sources.csv_files.csv_scan` plus the file path.  The
-    header join is a plain equi-join: adaptive execution broadcasts the
-    header table when it is small and splits a file that is hot.
+    of :func:`tidyflow.sources.csv_files.csv_scan` plus the file path.
+    Calling it runs the checkpoint of the numbered lines and one small job
+    counting blocks, which bounds both broadcast tables.
     """
-    lines = read_csv_lines(spark, folder, min_bytes)
-    records = records_from_lines(lines)
+    records, n_blocks = _records_and_block_count(read_csv_lines(spark, folder, min_bytes))
     headers = records.filter(F.col("record_idx") == 1).select(
         "file_path", "file_name", split_fields(F.col("text")).alias("header")
     )
@@ -172,10 +172,9 @@ def csv_scan_lines(
         split_fields(F.col("text")).alias("fields"),
     )
     # One header per file and every file has at least one block, so the
-    # header table is no larger than the block table checked above; joining
-    # it by broadcast keeps a file that holds a third of all records off a
-    # single reducer.
-    n_blocks = lines.select("file_path", "block_start").distinct().limit(MAX_BROADCAST_BLOCKS + 1).count()
+    # header table is no larger than the block table; joining it by
+    # broadcast keeps a file that holds a third of all records off a single
+    # reducer.
     header_side = F.broadcast(headers) if n_blocks <= MAX_BROADCAST_BLOCKS else headers
     scanned = body.join(header_side, on="file_path", how="inner").select(
         "file_path", "file_name", "record_no", "header", "fields"
