@@ -143,3 +143,21 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
     df = job(spark, sf_dir)
     assert df.columns == [d[0] for d in duck.execute(sql).description]
     assert same_bag(rows_of_spark(df), rows_of_duck(duck, sql))
+
+
+def test_size_split_reads_each_file_once(spark, scratch):
+    from tidyflow.sources.csv_lines import csv_scan_lines
+
+    folder = os.path.join(scratch, "size_split")
+    os.makedirs(folder)
+    # Files made up for the test: one small, one larger than the limit.
+    small, large = "id,name,amount\n1,a,2\n", "id,name,amount\n" + "".join(f"{i},n{i},{i}\n" for i in range(200))
+    for name, text in (("small.csv", small), ("large.csv", large)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    limit = len(small.encode()) + 10
+    whole = {r.file_name for r in csv_files.read_csv_texts(spark, folder, max_bytes=limit).collect()}
+    headers, scanned = csv_scan_lines(spark, folder, min_bytes=limit + 1)
+    assert whole == {"small.csv"}
+    assert {r.file_name for r in headers.collect()} == {"large.csv"}
+    assert scanned.count() == 200
