@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyflow.llm.columns import pack, unpack
+from tidyflow.llm.columns import broadcast_if_small, pack, unpack
 from tidyflow.llm.lines import fingerprint, line_key, lines_of, without_lines
 from tidyflow.sources.tables import read_table
 
@@ -48,7 +48,10 @@ def drop_shared_lines(
 
     Each (document, line) pair travels as hashes, counts are combined before
     their shuffle, and the texts move at most once, to meet the positions of
-    their dropped lines.
+    their dropped lines.  The shared lines are written to the checkpoint
+    folder first, so that a line found everywhere meets its documents by a
+    broadcast or, when there are too many such lines, by a join that Spark
+    can split.
     """
     packed = pack(docs, id=id_col, text=text_col).withColumn("mark", F.xxhash64("text"))
     keys = F.transform(
@@ -68,7 +71,7 @@ def drop_shared_lines(
     dropped = (
         lines.select("id", "mark", F.explode("lines").alias("at"))
         .select("id", "mark", "at.pos", "at.line")
-        .join(shared, "line")
+        .join(broadcast_if_small(shared.checkpoint()), "line")
         .filter(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "mark")
         .agg(F.collect_set("pos").alias("positions"))
