@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyflow.llm.columns import pack, unpack
+from tidyflow.llm.columns import broadcast_if_small, pack, unpack
 from tidyflow.llm.words import mix, seeds
 from tidyflow.sources.tables import read_table
 
@@ -125,7 +125,7 @@ def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
         .select("id", "lang")
         .distinct()
     )
-    return labelled.join(chosen, ["id", "lang"], "left_semi")
+    return labelled.join(broadcast_if_small(chosen), ["id", "lang"], "left_semi")
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
