@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidyflow.llm.decontamination import mark_contamination
 from tidyflow.llm.language import UNKNOWN, fit_languages, identify_languages
 from tidyflow.llm.line_dedup import drop_shared_lines
+from tidyflow.llm.mixing import cycled_weights, mix_sources
+from tidyflow.llm.near_copies import keep_one_of_each
 from tidyflow.session import scratch_path
 from tidyflow.sources.tables import read_table
 
@@ -32,16 +34,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies, the one with the smallest id."""
+    return keep_one_of_each(docs)
+
+
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
     found = mark_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return found.filter(F.size("hits") == 0).select(docs.columns)
 
 
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Say how often the training mix takes each document; those that it leaves out have 0 copies."""
+    return mix_sources(docs, cycled_weights(docs))
+
+
 STAGES = [
     ("language", keep_known_languages),
     ("line dedup", drop_repeated_lines),
+    ("near copies", drop_near_copies),
     ("decontamination", drop_benchmark_copies),
+    ("mixing", mix),
 ]
 
 
