@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tidyflow.plans import csv_jobs
-from tidyflow.sources import csv_files
+from tidyflow.sources import csv_files, csv_lines
 
 
 def _python_records(content: str) -> list[list[str]]:
@@ -71,6 +71,7 @@ def test_records_short_long_and_audit_match_python(spark, sf_dir):
 
 # File texts made up for the test.
 EDGE_FILES = [
+    ("stray.csv", 'id,name,amount,note\n2,5" pipe,6,x\n3,Ann,7,y\n4,"a"b"c,8,"u\nv"w\n5,"""q""",9,6"\n'),
     ("bom.csv", "﻿id,name,amount\n1,Ann,12.5\n"),
     ("crlf.csv", 'id,name,amount\r\n1,"a,""b""",5\r\n\r\n2,"x\r\ny",3\r\n'),
     ("nofinal.csv", "id,name,amount\n1,,5\n2,\"\",5"),
@@ -161,3 +162,18 @@ def test_size_split_reads_each_file_once(spark, scratch):
     assert whole == {"small.csv"}
     assert {r.file_name for r in headers.collect()} == {"large.csv"}
     assert scanned.count() == 200
+
+
+def test_quotes_inside_fields_read_alike_whole_and_as_lines(spark, tmp_path):
+    """Texts made up for the test; a quote opens a quoted part only at the start of a field."""
+    texts = {
+        "a b.csv": 'id,name,amount\n2,5" pipe,6\n3,"x\ny",7\n"4,5"" ""\n"z,B,1\n',
+        "p%20q+r.csv": 'id,name,amount\n1,"a",""\n\n"\n",b"",3"\n',
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text, newline="")
+    want = {(n, i): r for n, t in texts.items() for i, r in enumerate(_python_records(t)[1:], 1)}
+    whole = csv_files.csv_scan(csv_files.read_csv_texts(spark, str(tmp_path)))
+    assert {(r.file_name, r.record_no): r.fields for r in whole.collect()} == want
+    lines = csv_lines.csv_scan_lines(spark, str(tmp_path))[1]
+    assert {(r.file_name, r.record_no): r.fields for r in lines.collect()} == want

@@ -7,11 +7,12 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of_duck, rows_of_spark, same_bag
 from tidyflow.operators.generate import generate_trips
 from tidyflow.operators.keys import with_dense_keys
-from tidyflow.operators.typed import typed_feed
+from tidyflow.operators.typed import to_double, to_int, to_money, to_time, typed_feed
 from tidyflow.plans import trip_loading as L
 from tidyflow.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def test_bad_value_fails_and_writes_nothing(spark, scratch, column, value):
 
 def test_dense_keys_two_batches(spark, sf_dir):
     feed = read_table(spark, sf_dir, "trip_feed").select("feed_file", "feed_row")
-    first = with_dense_keys(feed.filter("feed_row % 2 = 0"), "k", 0, input_is_stable=True).collect()
+    first = with_dense_keys(feed.filter("feed_row % 2 = 0"), "k", 0).collect()
     top = max(r.k for r in first)
     second = with_dense_keys(feed.filter("feed_row % 2 = 1").repartition(5), "k", top).collect()
     keys = sorted(r.k for r in first + second)
@@ -110,3 +111,34 @@ def test_generation_plan_has_no_exchange(spark, sf_dir):
     codes = read_table(spark, sf_dir, "code_lists")
     plan = generate_trips(spark, codes, n=1000)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_dense_keys_do_not_depend_on_how_files_are_split(spark, sf_dir, tmp_path):
+    feed = read_table(spark, sf_dir, "trip_feed").select("feed_file", "feed_row")
+    feed.repartition(3).write.parquet(str(tmp_path / "feed"))
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", "2")
+        keyed = with_dense_keys(spark.read.parquet(str(tmp_path / "feed")), "k")
+        spark.conf.set("spark.sql.files.minPartitionNum", "16")
+        rows = keyed.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum") if before is None else spark.conf.set(
+            "spark.sql.files.minPartitionNum", before
+        )
+    assert sorted(r.k for r in rows) == list(range(1, feed.count() + 1))
+    assert len({(r.feed_file, r.feed_row) for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("convert, name", [(to_int, "n"), (to_double, "d"), (to_money, "m"), (to_time, "t")])
+def test_a_line_break_after_a_value_is_an_error(spark, convert, name):
+    text = "2023-01-01 00:00:00\n" if name == "t" else "5\n"
+    with pytest.raises(Exception, match="cannot convert"):
+        spark.createDataFrame([(text,)], "v string").select(convert(F.col("v"), name)).collect()
+
+
+def test_money_is_rounded_once(spark):
+    rows = spark.createDataFrame([("0.00499999999996",), ("22.825",), ("-78.275",)], "v string")
+    assert [str(r[0]) for r in rows.select(to_money(F.col("v"), "m")).collect()] == ["0.00", "22.83", "-78.28"]

@@ -20,13 +20,23 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "﻿"
 
-# One record: quoted spans (which may hold line breaks) and runs of other
-# characters up to an unquoted line feed.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\n]++)*+)\n'
+# One field.  A quote opens a quoted part, which may hold commas and line
+# breaks, only as the field's first character; anywhere else it is text.
+_FIELD = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^",\n][^,\n]*+|)'
+
+# One record: fields joined by commas, up to a line feed outside quotes.
+_FIELDS = f"{_FIELD}(?:,{_FIELD})*+"
+RECORD_PATTERN = f"({_FIELDS})\\n"
+
+# A line at whose end no quoted part is open, if none was at its start.
+CLOSED_LINE_PATTERN = f"\\A{_FIELDS}\\z"
 
 # One field followed by the comma that ends it; a comma is appended to each
 # record so that every field, the last included, has one.
-FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
+FIELD_PATTERN = f"({_FIELD}),"
+
+# The quoted part of a field, and what follows it.
+QUOTED_PATTERN = r'(?s)\A"((?:[^"]++|"")*+)"(.*)\z'
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -46,10 +56,12 @@ def split_records(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The value of one raw field: outer quotes removed, doubled quotes halved."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The value of one raw field: outer quotes removed, doubled quotes halved.
+
+    Text after the closing quote belongs to the value as it is.
+    """
+    inner, after = (F.regexp_extract(field, QUOTED_PATTERN, group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

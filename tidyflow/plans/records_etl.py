@@ -236,7 +236,7 @@ def write_outputs(
             F.count_if(F.col("status") != FAILED).cast("bigint").alias("records_seen"),
             F.count_if(F.col("status") == KEPT).cast("bigint").alias("records_kept"),
             F.count_if(F.col("status") == FAILED).cast("bigint").alias("failed_files"),
-            F.min_by(F.struct("file_name", "record_no"), F.col("status") != SHORT_ROW).alias("first_short"),
+            F.min(F.when(F.col("status") == SHORT_ROW, F.struct("file_name", "record_no"))).alias("first_short"),
             F.count_if(F.col("status") == SHORT_ROW).alias("short_rows"),
         )
         run_totals = counts.collect()[0]

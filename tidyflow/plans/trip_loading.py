@@ -23,10 +23,10 @@ def typed_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def surrogate_key_job(spark: SparkSession, tables_dir: str, start: int = 0) -> DataFrame:
     """Export rows numbered start+1 .. start+n."""
     feed = read_table(spark, tables_dir, "trip_feed").select("feed_file", "feed_row")
-    return with_dense_keys(feed, "trip_id", start, input_is_stable=True)
+    return with_dense_keys(feed, "trip_id", start)
 
 
-def load_trip_feed(spark: SparkSession, feed: DataFrame, table_path: str, input_is_stable: bool = True) -> None:
+def load_trip_feed(spark: SparkSession, feed: DataFrame, table_path: str) -> None:
     """Convert export rows and append them to the trip table at ``table_path``.
 
     The table holds the eleven typed trip columns plus ``feed_file`` and
@@ -37,7 +37,7 @@ def load_trip_feed(spark: SparkSession, feed: DataFrame, table_path: str, input_
     """
     table = existing_table(spark, table_path)
     typed = feed.select("feed_file", "feed_row", *typed_trip_values(feed))
-    keyed = with_dense_keys(typed, "trip_id", largest_key(table, "trip_id"), input_is_stable=input_is_stable)
+    keyed = with_dense_keys(typed, "trip_id", largest_key(table, "trip_id"))
     append_by_name(keyed.select(*LOADED_COLUMNS), table_path, table)
 
 
@@ -48,7 +48,7 @@ def load_trip_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def insert_select(spark: SparkSession, table_path: str, feed: DataFrame, input_is_stable: bool = True) -> None:
+def insert_select(spark: SparkSession, table_path: str, feed: DataFrame) -> None:
     """Append converted export rows to an existing trip table, by column name.
 
     New rows take the ids m+1 .. m+k after the table's largest id m.
@@ -57,7 +57,7 @@ def insert_select(spark: SparkSession, table_path: str, feed: DataFrame, input_i
     if table is None:
         raise ValueError(f"no trip table at {table_path}")
     typed = feed.select(*typed_trip_values(feed))
-    keyed = with_dense_keys(typed, "trip_id", largest_key(table, "trip_id"), input_is_stable=input_is_stable)
+    keyed = with_dense_keys(typed, "trip_id", largest_key(table, "trip_id"))
     append_by_name(keyed, table_path, table)
 
 

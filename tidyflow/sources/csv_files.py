@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.functions.csvtext import split_fields, split_records, strip_byte_order_mark
+from tidyflow.sources.tables import file_name
 
 RECORD_FIELDS = ["id", "name", "amount", "note"]
 
@@ -33,7 +34,7 @@ def read_csv_texts(spark: SparkSession, folder: str | list[str], max_bytes: int
     texts = spark.read.text(folder, wholetext=True)
     if max_bytes is not None:
         texts = texts.filter(F.col("_metadata.file_size") <= F.lit(max_bytes))
-    return texts.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("content"))
+    return texts.select(file_name().alias("file_name"), F.col("value").alias("content"))
 
 
 def csv_files(texts: DataFrame, name_col: str = "file_name", text_col: str = "content") -> DataFrame:

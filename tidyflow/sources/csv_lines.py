@@ -4,15 +4,14 @@ Reading a file as one text value puts the whole file on one task.  Here the
 file is read by Spark's line reader, which splits large files into blocks
 read in parallel, and records are rebuilt from lines:
 
-* a line feed ends a record only outside quotes, which is when the number
-  of quote characters before it in the file is even (a doubled quote adds
-  two, so it never changes the parity);
-* the parity before each line is a prefix sum over the file.  It is taken
-  in two levels: a running sum inside each block (a window over one block,
-  so bounded by the block size), and per-block totals chained in file order
-  (a window over one row per block);
+* a line feed ends a record only outside quotes.  For each line, a pattern
+  tells whether a quoted part is open at its end, once if the line starts
+  outside quotes and once if it starts inside;
+* these steps are chained in two levels: inside each block (a window over
+  one block, so bounded by the block size), and from block to block in file
+  order (a window over one row per block);
 * the record number of each line is counted the same way, keeping, for every
-  block, the count for both possible starting parities until the real one
+  block, the count for both possible starting states until the real one
   is known;
 * lines that start and end a record are records as they are; only records
   that span several lines are grouped (by file and record number) and
@@ -29,10 +28,11 @@ many tasks as it has blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidyflow.functions.csvtext import BYTE_ORDER_MARK, split_fields
+from tidyflow.functions.csvtext import BYTE_ORDER_MARK, CLOSED_LINE_PATTERN, split_fields
+from tidyflow.sources.tables import file_name
 
 
 def read_csv_lines(spark: SparkSession, folder: str | list[str], min_bytes: int | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def read_csv_lines(spark: SparkSession, folder: str | list[str], min_bytes: int
         lines = lines.filter(F.col("_metadata.file_size") >= F.lit(min_bytes))
     return lines.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        file_name().alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
@@ -59,6 +59,35 @@ def _without_cr(text):
     return F.regexp_replace(text, F.lit("\r\\z"), F.lit(""))
 
 
+def _ends_inside(line: Column) -> Column:
+    """1 if a quoted part is open at the end of a line that starts outside quotes, else 0."""
+    return (~line.rlike(CLOSED_LINE_PATTERN)).cast("int")
+
+
+def _next_state(state: str) -> Column:
+    return F.when(F.col(state) == 0, F.col("end0")).otherwise(F.col("end1"))
+
+
+def _with_start_states(steps: DataFrame, before: WindowSpec, name: str) -> DataFrame:
+    """Add the state (0 outside quotes, 1 inside) that each step starts in.
+
+    A step (a line, or a block of them) ends in ``end0`` or ``end1`` when it
+    starts outside or inside.  Equal ends set the state whatever it was; else
+    the step keeps or flips it.  So the state is that of the last step that
+    set it, or the window's first state (``<name>0`` for outside,
+    ``<name>1`` for inside), flipped as often as steps flipped it since.
+    """
+    flips = (F.col("end0") > F.col("end1")).cast("int")
+    upto = F.coalesce(F.sum(flips).over(before), F.lit(0))
+    counted = steps.withColumn("__flips", upto)
+    own = F.when(F.col("end0") == F.col("end1"), F.struct(F.col("end0").alias("state"), F.col("__flips").alias("flips")))
+    last = counted.withColumn("__set", F.last(own, ignorenulls=True).over(before))
+    since = F.coalesce(F.col("__set.state") + F.col("__flips") - F.col("__set.flips"), F.col("__flips"))
+    return last.withColumns(
+        {f"{name}0": since % 2, f"{name}1": (since + F.col("__set").isNull().cast("int")) % 2}
+    ).drop("__flips", "__set")
+
+
 # The block table has one row per block; beyond this many rows it is joined
 # without a broadcast.
 MAX_BROADCAST_BLOCKS = 1_000_000
@@ -80,11 +109,10 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
 
-    quotes = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))) % 2
-    step1 = lines.withColumn("q", quotes.cast("int"))
-    step2 = step1.withColumn("qx", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2).withColumn(
-        "line_no", F.row_number().over(in_block)
+    step1 = lines.withColumn("end0", _ends_inside(F.col("line"))).withColumn(
+        "end1", _ends_inside(F.concat(F.lit('"'), F.col("line")))
     )
+    step2 = _with_start_states(step1, before, "x").withColumn("line_no", F.row_number().over(in_block))
     first_line = (F.col("block_start") == 0) & (F.col("line_no") == 1)
     step2 = step2.withColumn(
         "line",
@@ -94,8 +122,8 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
     )
     step3 = (
         step2.withColumn("filled", _without_cr(F.col("line")) != F.lit(""))
-        .withColumn("s0", F.sum(F.when((F.col("qx") == 0) & F.col("filled"), 1).otherwise(0)).over(upto))
-        .withColumn("s1", F.sum(F.when((F.col("qx") == 1) & F.col("filled"), 1).otherwise(0)).over(upto))
+        .withColumn("s0", F.sum(F.when((F.col("x0") == 0) & F.col("filled"), 1).otherwise(0)).over(upto))
+        .withColumn("s1", F.sum(F.when((F.col("x1") == 0) & F.col("filled"), 1).otherwise(0)).over(upto))
     )
 
     # Line positions come from monotonically_increasing_id, which Spark
@@ -105,11 +133,14 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
     step3 = step3.checkpoint(eager=True)
 
     blocks = step3.groupBy("file_path", "block_start").agg(
-        (F.sum("q") % 2).alias("tq"), F.max("s0").alias("t0"), F.max("s1").alias("t1")
+        F.max_by(_next_state("x0"), "pos").alias("end0"),
+        F.max_by(_next_state("x1"), "pos").alias("end1"),
+        F.max("s0").alias("t0"),
+        F.max("s1").alias("t1"),
     )
     in_file = Window.partitionBy("file_path").orderBy("block_start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("bp", F.coalesce(F.sum("tq").over(earlier), F.lit(0)) % 2)
+    blocks = _with_start_states(blocks, earlier, "b").withColumnRenamed("b0", "bp")
     blocks = blocks.withColumn("starts", F.when(F.col("bp") == 0, F.col("t0")).otherwise(F.col("t1")))
     blocks = blocks.withColumn("starts_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0))).select(
         "file_path", "block_start", "bp", "starts_before"
@@ -118,15 +149,16 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
     n_blocks = blocks.limit(MAX_BROADCAST_BLOCKS + 1).count()
     block_side = F.broadcast(blocks) if n_blocks <= MAX_BROADCAST_BLOCKS else blocks
     placed = step3.join(block_side, on=["file_path", "block_start"], how="inner")
-    parity_before = (F.col("bp") + F.col("qx")) % 2
+    state = F.when(F.col("bp") == 0, F.col("x0")).otherwise(F.col("x1"))
+    after = F.when(state == 0, F.col("end0")).otherwise(F.col("end1"))
     placed = placed.select(
         "file_path",
         "file_name",
         "block_start",
         "pos",
         "line",
-        (parity_before == 0).alias("starts"),
-        ((parity_before + F.col("q")) % 2 == 0).alias("ends"),
+        (state == 0).alias("starts"),
+        (after == 0).alias("ends"),
         (F.col("starts_before") + F.when(F.col("bp") == 0, F.col("s0")).otherwise(F.col("s1"))).alias(
             "record_idx"
         ),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,3 +13,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     and Catalyst pushes column pruning and filters into this scan.
     """
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def file_name() -> Column:
+    """The name of the file that a row was read from; Spark gives it with ``%20`` for a space and the like."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,12 @@ RAW_RECORDS_SCHEMA = (
     "source_file string, row_no int"
 )
 
+# What the readers need of the outputs; a stream may have written no file of one kind yet.
+RAW_KEPT = "source_file string, row_no int, id string, name string, amount double, note string"
+RAW_REJECTED = "source_file string, row_no int, id string, name string, amount string, note string, reject_reason string"
+FILE_KEPT = RAW_KEPT.replace("source_file", "file_name").replace("row_no", "record_no")
+FILE_REJECTED = RAW_REJECTED.replace("source_file", "file_name").replace("row_no", "record_no")
+
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -73,13 +81,18 @@ def start_clean_records_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+def _escaped(path: str) -> str:
+    """The path with the characters that Spark would read as a pattern escaped."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
+
+
 def read_clean_records(spark: SparkSession, output_folder: str) -> DataFrame:
     """The stream's kept and rejected outputs as one table, in clean_records' shape."""
     out = output_folder.rstrip("/")
-    kept = spark.read.parquet(f"{out}/kept").select(
+    kept = spark.read.schema(RAW_KEPT).parquet(f"{out}/kept").select(
         "source_file", "row_no", "id", "name", "amount", "note", F.lit(KEPT).alias("status")
     )
-    rejected = spark.read.parquet(f"{out}/rejected").select(
+    rejected = spark.read.schema(RAW_REJECTED).parquet(f"{out}/rejected").select(
         "source_file", "row_no", "id", "name", F.lit(None).cast("double").alias("amount"), "note",
         F.col("reject_reason").alias("status"),
     )
@@ -152,7 +165,7 @@ def start_records_etl_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.collect()]
+        paths = [_escaped(r.path) for r in batch.collect()]
         if not paths:
             return
         cache: list[DataFrame] = []
@@ -178,10 +191,10 @@ def start_records_etl_stream(
 def read_etl_stream_records(spark: SparkSession, output_folder: str) -> DataFrame:
     """Kept and rejected records written so far, in records_etl's shape."""
     out = output_folder.rstrip("/")
-    kept = spark.read.parquet(f"{out}/kept").select(
+    kept = spark.read.schema(FILE_KEPT).parquet(f"{out}/kept").select(
         "file_name", "record_no", "id", "name", "amount", "note", F.lit(KEPT).alias("status")
     )
-    rejected = spark.read.parquet(f"{out}/rejected").select(
+    rejected = spark.read.schema(FILE_REJECTED).parquet(f"{out}/rejected").select(
         "file_name", "record_no", "id", "name", F.lit(None).cast("double").alias("amount"), "note",
         F.col("reject_reason").alias("status"),
     )

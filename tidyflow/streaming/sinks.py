@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyflow.operators.tables import existing_table
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>`` in the table at ``path``.
@@ -24,10 +25,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     """All batches written to ``path`` (with the ``batch_id`` column), or None."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return existing_table(spark, path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:

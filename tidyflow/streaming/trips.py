@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyflow.operators.keys import with_dense_keys
+from tidyflow.operators.tables import existing_table
 from tidyflow.operators.typed import TRIP_SCHEMA, typed_feed
 from tidyflow.plans.trip_loading import LOADED_COLUMNS
 from tidyflow.plans.trip_queries import MONEY_SUM
@@ -65,9 +65,8 @@ def read_revenue_by_zone(spark: SparkSession, result_path: str) -> DataFrame:
 
 def _next_start(spark: SparkSession, ledger_path: str, batch_id: int) -> int:
     """The largest key handed out by batches before ``batch_id`` (0 for none)."""
-    try:
-        ledger = spark.read.parquet(ledger_path)
-    except AnalysisException:
+    ledger = existing_table(spark, ledger_path)
+    if ledger is None:
         return 0
     top = ledger.filter(F.col("batch_id") < batch_id).agg(F.max("last_key")).collect()[0][0]
     return int(top) if top is not None else 0
@@ -94,7 +93,7 @@ def start_trip_feed_stream_load(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         start = _next_start(spark, ledger_path, batch_id)
-        keyed = with_dense_keys(typed_feed(batch), "trip_id", start, input_is_stable=True)
+        keyed = with_dense_keys(typed_feed(batch), "trip_id", start)
         keyed = keyed.select(*LOADED_COLUMNS).persist()
         try:
             write_batch(keyed, table_path, batch_id)
