@@ -159,7 +159,7 @@ def group_near_copies(
     text_col: str = "text",
     words: int = 5,
     similarity: float = 0.8,
-    recall: float = 0.99,
+    recall: float = 0.9999,
 ) -> DataFrame:
     """``id``, ``class_id`` and ``n_links`` for every document.
 
