@@ -23,8 +23,8 @@ from tidyflow.llm.components import components
 from tidyflow.llm.words import mix, seeds, windows, word_hashes
 from tidyflow.sources.tables import read_table
 
-#: How often a bucket is split at most, the tokens to choose from at each split, and those chosen.
-SPLITS, CHOICES, CHOSEN = 3, 4, 2
+#: How often a bucket is split at most, the sampled tokens to choose from, and those chosen at each split.
+SPLITS, CHOICES, CHOSEN = 3, 16, 2
 #: Sets that one task compares at a time.
 BUCKET_SETS = 500
 COLUMNS = 4096
@@ -76,8 +76,7 @@ def _buckets(texts: DataFrame, runs: int) -> DataFrame:
         done.append(sized.filter(F.lit(last) | (F.col("size") <= BUCKET_SETS)).select("node", "path", parts.alias("parts")))
         if last:
             break
-        first = runs + split * CHOICES
-        children = F.array(*[_child(first, k) for k in range(CHOSEN)])
+        children = F.array(*[_child(runs, k) for k in range(CHOSEN)])
         level = sized.filter(F.col("size") > BUCKET_SETS).select("node", "sampled", F.explode(children).alias("path"))
     out = done[0]
     for more in done[1:]:
@@ -86,7 +85,11 @@ def _buckets(texts: DataFrame, runs: int) -> DataFrame:
 
 
 def _child(first: int, k: int) -> Column:
-    """The bucket's path lengthened by the k-th token that the path itself chooses."""
+    """The bucket's path lengthened by the k-th token that the path itself chooses.
+
+    Paths of different runs choose differently, so that two texts that part
+    in one run can stay together in the next.
+    """
     choice = F.pmod(F.col("path") + k, F.lit(CHOICES)).cast("int") + first
     return F.xxhash64("path", choice, F.get("sampled", choice))
 
@@ -179,7 +182,7 @@ def group_near_copies(
     result, never one per pair.
     """
     runs = runs_needed(similarity, recall)
-    samples = runs + SPLITS * CHOICES
+    samples = runs + CHOICES
 
     def sketches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         return _sketches(texts, words, samples)
