@@ -69,3 +69,9 @@ def test_duplicate_members_agree_with_groups(spark, sf_dir):
     for first, (ids, copies) in groups.items():
         assert sorted(t for t, _ in members[first]) == ids
         assert {n for _, n in members[first]} == {copies}
+
+
+def test_retried_inserts_are_repaired_once(spark, sf_dir, duck):
+    repaired = c.trips_without_retries_job(spark, sf_dir)
+    assert same_bag(rows_of_spark(repaired), rows_of_duck(duck, f"SELECT {', '.join(repaired.columns)} FROM ({c.TRIPS_WITHOUT_RETRIES_SQL})"))
+    assert audit.first_of_equal_rows(repaired, "trip_id").count() == repaired.count()

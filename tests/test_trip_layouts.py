@@ -77,3 +77,14 @@ def test_layout_jobs(spark, sf_dir):
     trips = read_table(spark, sf_dir, "trips")
     assert rows_of_spark(lay.zone_fare_clustered_copy_job(spark, sf_dir)) == rows_of_spark(q.zone_trips_by_fare(trips))
     assert same_bag(rows_of_spark(lay.trips_year_partitioned_job(spark, sf_dir)), rows_of_spark(q.trips_in_year(trips)))
+
+
+def test_month_partitions_answer_a_range_and_skip_the_rest(spark, sf_dir, duck):
+    march = lay.trips_time_partitioned_job(spark, sf_dir)
+    assert same_bag(rows_of_spark(march), rows_of_duck(duck, q.TRIPS_IN_RANGE_SQL))
+    assert _scan_rows(march) < read_table(spark, sf_dir, "trips").count() / 5
+    lo, hi = "2023-12-30 12:00:00", "2024-01-02 00:00:00"
+    assert same_bag(
+        rows_of_spark(lay.trips_time_partitioned_job(spark, sf_dir, lo, hi)),
+        rows_of_spark(q.trips_in_range(read_table(spark, sf_dir, "trips"), lo, hi)),
+    )

@@ -58,10 +58,11 @@ def split_records(text: Column) -> Column:
 def unquote(field: Column) -> Column:
     """The value of one raw field: outer quotes removed, doubled quotes halved.
 
-    Text after the closing quote belongs to the value as it is.
+    Text after the closing quote belongs to the value as it is; a field whose
+    quote is never closed is its own value.
     """
     inner, after = (F.regexp_extract(field, QUOTED_PATTERN, group) for group in (1, 2))
-    return F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
+    return F.when(field.rlike(QUOTED_PATTERN), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def split_fields(record: Column) -> Column:

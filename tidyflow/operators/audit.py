@@ -212,3 +212,15 @@ def column_profile(df: DataFrame, columns: list[str] | None = None, approx_rsd:
         .withColumn("distinct", F.coalesce(F.col("__distinct"), F.lit(0)).cast("bigint"))
         .select("column_name", "rows", "nulls", "distinct", "min_value", "max_value")
     )
+
+
+def first_of_equal_rows(table: DataFrame, key: str) -> DataFrame:
+    """One row per set of rows that agree in all columns but ``key``: the one with the smallest key.
+
+    Rows are combined before the shuffle, so a set of any size costs one row
+    per task.  Zeros of either sign are equal, as are NaNs; the values kept
+    are those of the smallest key's row.
+    """
+    others = [c for c in table.columns if c != key]
+    kept = table.groupBy(*[F.col(c).alias(f"by_{c}") for c in others]).agg(F.min(F.struct(key, *others)).alias("row"))
+    return kept.select(*[F.col(f"row.{c}").alias(c) for c in table.columns])

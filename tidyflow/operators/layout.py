@@ -88,3 +88,24 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
         (F.col("pickup_year") == F.lit(year)) & (F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi)
     )
     return picked.drop("pickup_year")
+
+
+def _month(time: Column) -> Column:
+    return F.year(time) * 100 + F.month(time)
+
+
+def write_month_partitioned(trips: DataFrame, path: str) -> None:
+    """Write trips to a new table partitioned by calendar month of pickup (null pickups: their own folder).
+
+    The rebalance gives each month as many files as its size asks for, rather
+    than one per task.
+    """
+    months = trips.withColumn("pickup_month", _month(F.col("pickup_datetime")))
+    months.hint("rebalance", "pickup_month").write.partitionBy("pickup_month").parquet(path)
+
+
+def read_time_range(spark: SparkSession, path: str, lo: Column, hi: Column) -> DataFrame:
+    """Trips with ``lo <= pickup_datetime < hi`` from a table partitioned by month; other months are not read."""
+    months, time = F.col("pickup_month"), F.col("pickup_datetime")
+    table = spark.read.parquet(path).filter((months >= _month(lo)) & (months <= _month(hi)))
+    return table.filter((time >= lo) & (time < hi)).drop("pickup_month")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidyflow.operators import audit
 from tidyflow.operators.codes import known_values
 from tidyflow.plans.trip_queries import TRIP_COLUMNS
+from tidyflow.session import scratch_path
 from tidyflow.sources.tables import read_table
 
 FEED_VALUE_COLUMNS = [c for c in TRIP_COLUMNS if c != "trip_id"]
@@ -132,3 +133,15 @@ FEED_REPEATED_ROWS_SQL = (
     + ", ".join(FEED_VALUE_COLUMNS)
     + " HAVING COUNT(*) >= 2"
 )
+
+
+TRIPS_WITHOUT_RETRIES_SQL = """
+SELECT min(trip_id) AS trip_id, * EXCLUDE (trip_id) FROM trips GROUP BY ALL
+"""
+
+
+def trips_without_retries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trip table without retried inserts, written as a new table and read back."""
+    path = scratch_path(spark, "trips-without-retries")
+    audit.first_of_equal_rows(read_table(spark, tables_dir, "trips"), "trip_id").write.parquet(path)
+    return spark.read.parquet(path)

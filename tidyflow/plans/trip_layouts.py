@@ -6,7 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidyflow.operators.layout import read_year, zone_fare_order, write_clustered_copy, write_year_partitioned
+from tidyflow.functions.times import ntz_literal
+from tidyflow.operators.layout import (
+    read_time_range,
+    read_year,
+    write_clustered_copy,
+    write_month_partitioned,
+    write_year_partitioned,
+    zone_fare_order,
+)
 from tidyflow.plans.trip_queries import TRIP_COLUMNS, zone_trips_by_fare
 from tidyflow.session import scratch_path
 from tidyflow.sources.tables import read_table
@@ -35,3 +43,12 @@ def trips_year_partitioned_job(spark: SparkSession, tables_dir: str, year: int =
     path = scratch_path(spark, "trips-by-year")
     write_year_partitioned(read_table(spark, tables_dir, "trips"), path)
     return read_year(spark, path, year).select(*TRIP_COLUMNS)
+
+
+def trips_time_partitioned_job(
+    spark: SparkSession, tables_dir: str, lo: str = "2023-03-01 00:00:00", hi: str = "2023-04-01 00:00:00"
+) -> DataFrame:
+    """Trips picked up from ``lo`` until before ``hi``, from a new copy partitioned by month."""
+    path = scratch_path(spark, "trips-by-month")
+    write_month_partitioned(read_table(spark, tables_dir, "trips"), path)
+    return read_time_range(spark, path, ntz_literal(lo), ntz_literal(hi)).select(*TRIP_COLUMNS)
