@@ -1,8 +1,8 @@
-"""Physical plans: filters reach the scan, columns are pruned, narrow jobs stay narrow."""
+"""Physical plans: equality filters reach the scan, columns are pruned, narrow jobs stay narrow."""
 
 from __future__ import annotations
 
-from tidyflow.plans import record_reports, trip_queries
+from tidyflow.plans import record_reports, trip_checks, trip_queries
 
 
 def _plan(df) -> str:
@@ -11,10 +11,13 @@ def _plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-def test_year_range_is_pushed_into_the_scan(spark, sf_dir):
-    plan = _plan(trip_queries.trips_in_year_job(spark, sf_dir))
-    assert "GreaterThanOrEqual(pickup_datetime" in plan and "LessThan(pickup_datetime" in plan
-    assert "Exchange" not in plan
+def test_year_range_is_one_narrow_stage(spark, sf_dir):
+    assert "Exchange" not in _plan(trip_queries.trips_in_year_job(spark, sf_dir))
+
+
+def test_repeated_rows_are_not_moved_to_find_them(spark, sf_dir):
+    plan = _plan(trip_checks.feed_repeated_rows_job(spark, sf_dir))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin" not in plan
 
 
 def test_zone_filter_is_pushed(spark, sf_dir):

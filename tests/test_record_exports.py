@@ -23,7 +23,7 @@ def test_load_records_round_trip_and_overwrite(spark, sf_dir, scratch):
     back = x.read_records(spark, path)
     want = kept_records(raw)
     assert back.count() == want.count()
-    assert back.exceptAll(want).count() == 0 or back.filter("isnan(amount)").count() > 0
+    assert back.exceptAll(want).count() == 0
     x.load_records(raw, path, mode="append")
     assert x.read_records(spark, path).count() == 2 * want.count()
 

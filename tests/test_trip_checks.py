@@ -75,3 +75,11 @@ def test_retried_inserts_are_repaired_once(spark, sf_dir, duck):
     repaired = c.trips_without_retries_job(spark, sf_dir)
     assert same_bag(rows_of_spark(repaired), rows_of_duck(duck, f"SELECT {', '.join(repaired.columns)} FROM ({c.TRIPS_WITHOUT_RETRIES_SQL})"))
     assert audit.first_of_equal_rows(repaired, "trip_id").count() == repaired.count()
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_repeated_content_is_the_same_with_few_or_many_repeats(spark, sf_dir, duck, monkeypatch, most):
+    monkeypatch.setattr(audit, "MAX_SENT_FINGERPRINTS", most)
+    got = rows_of_spark(c.feed_repeated_rows_job(spark, sf_dir))
+    assert same_bag(got, rows_of_duck(duck, c.FEED_REPEATED_ROWS_SQL))
+    assert same_bag(rows_of_spark(c.duplicate_trip_members_job(spark, sf_dir)), rows_of_duck(duck, c.DUPLICATE_TRIP_MEMBERS_SQL))

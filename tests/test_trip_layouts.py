@@ -9,6 +9,7 @@ from tidyflow.operators.layout import drop_copy, read_year, write_year_partition
 from tidyflow.plans import trip_exports as x
 from tidyflow.plans import trip_layouts as lay
 from tidyflow.plans import trip_queries as q
+from tidyflow.sources.csv_io import read_csv, write_quoted_csv
 from tidyflow.sources.tables import read_table
 
 
@@ -73,10 +74,25 @@ def test_csv_roundtrip(spark, sf_dir, duck):
     assert same_bag(got, rows_of_duck(duck, x.TRIPS_CSV_ROUNDTRIP_SQL))
 
 
+def test_quoted_csv_keeps_and_quotes_odd_text(spark, scratch):
+    # Texts made up for the test.
+    texts = [None, "", " a", "a\t", "a,b", 'say "hi"', "two\nlines", "plain", "\u00a0x", "cr\rx"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, `the, text` string").coalesce(1)
+    folder = os.path.join(scratch, "quoted_csv")
+    write_quoted_csv(rows, folder)
+    got = read_csv(spark, folder, rows.schema).orderBy("i").collect()
+    assert [r[1] for r in got] == texts
+    (name,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+    with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+        assert f.read().startswith('i,"the, text"\n0,\n1,""\n2," a"\n3,"a\t"\n4,"a,b"\n5,"say ""hi"""\n6,"two\nlines"\n7,plain\n')
+
+
 def test_layout_jobs(spark, sf_dir):
     trips = read_table(spark, sf_dir, "trips")
+    tables = spark.catalog.listTables()
     assert rows_of_spark(lay.zone_fare_clustered_copy_job(spark, sf_dir)) == rows_of_spark(q.zone_trips_by_fare(trips))
     assert same_bag(rows_of_spark(lay.trips_year_partitioned_job(spark, sf_dir)), rows_of_spark(q.trips_in_year(trips)))
+    assert spark.catalog.listTables() == tables
 
 
 def test_month_partitions_answer_a_range_and_skip_the_rest(spark, sf_dir, duck):

@@ -142,3 +142,14 @@ def test_a_line_break_after_a_value_is_an_error(spark, convert, name):
 def test_money_is_rounded_once(spark):
     rows = spark.createDataFrame([("0.00499999999996",), ("22.825",), ("-78.275",)], "v string")
     assert [str(r[0]) for r in rows.select(to_money(F.col("v"), "m")).collect()] == ["0.00", "22.83", "-78.28"]
+
+
+def test_named_table_is_created_once_and_appended_to(spark, sf_dir):
+    feed = read_table(spark, sf_dir, "trip_feed")
+    name, n = "test_named_trips", feed.count()
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert L.trips_named_table_job(spark, sf_dir, name).columns == L.TRIP_COLUMNS
+    L.fill_named_table(spark, name, feed)
+    ids = spark.table(name).agg({"trip_id": "max", "*": "count"}).first()
+    assert tuple(ids) == (2 * n, 2 * n) and spark.table(name).select("trip_id").distinct().count() == 2 * n
+    spark.sql(f"DROP TABLE {name}")

@@ -140,3 +140,8 @@ def test_fare_quantiles_within_rank_error(spark, sf_dir):
             target = p * n
             slack = n / 10_000 + 1
             assert lo - slack <= target <= hi + slack, (zone, p, v)
+
+
+def test_zone_balance_matches_sql(spark, sf_dir, duck):
+    got = rows_of_spark(q.zone_balance_by_hour_job(spark, sf_dir))
+    assert same_bag(got, rows_of_duck(duck, q.ZONE_BALANCE_BY_HOUR_SQL))

@@ -29,8 +29,7 @@ def ntz_literal(value: str | _dt.datetime | _dt.date) -> Column:
 def year_bounds(year: int) -> tuple[Column, Column]:
     """The half-open range [year-01-01, (year+1)-01-01) as two constants.
 
-    A range on the column itself is what lets the scan filter rows; a test
-    on ``year(column)`` is not pushed into the Parquet reader.
+    Two comparisons cost less per row than taking the year out of each time.
     """
     return ntz_literal(f"{year:04d}-01-01 00:00:00"), ntz_literal(f"{year + 1:04d}-01-01 00:00:00")
 

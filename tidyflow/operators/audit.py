@@ -47,18 +47,25 @@ def content_fingerprint(df: DataFrame, columns: list[str]) -> Column:
     return F.xxhash64(*parts)
 
 
+#: Fingerprints, of 8 bytes each, that are sent to every task at most.
+MAX_SENT_FINGERPRINTS = 1_000_000
+
+
 def rows_with_repeated_content(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows of ``df`` whose fingerprint over ``columns`` occurs at least twice.
+    """A part of ``df`` that holds every row equal to another in ``columns``.
 
-    Only the fingerprints are shuffled to find them (8 bytes per row, combined
-    on each task first); the semi join keeps the candidate rows where they
-    are, and adaptive execution broadcasts the fingerprint list when it is
-    small.  Every group of two or more equal rows survives, plus the rare
-    rows that only share a fingerprint, which exact grouping then separates.
+    Only fingerprints are shuffled to find it (8 bytes per row, combined on
+    each task first).  The repeated ones are sent to the tasks that read the
+    rows, so no row moves.  If they are too many for that, most rows would be
+    kept, and all are returned.  Callers group what is left exactly, which also
+    separates rows that only share a fingerprint.
     """
     tagged = df.withColumn("__fp", content_fingerprint(df, columns))
     repeated = tagged.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= 2).select("__fp")
-    return tagged.join(repeated, on="__fp", how="left_semi").drop("__fp")
+    repeated = repeated.checkpoint()
+    if repeated.count() > MAX_SENT_FINGERPRINTS:
+        return df
+    return tagged.join(F.broadcast(repeated), on="__fp", how="left_semi").drop("__fp")
 
 
 def repeated_content(

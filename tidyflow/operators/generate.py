@@ -23,6 +23,8 @@ START = "2023-01-01 00:00:00"
 SPAN_MICROS = 364 * 86400 * 1_000_000
 DROPOFF_DELAY_MICROS = 15 * 60 * 1_000_000
 ROWS_PER_PARTITION = 2_000_000
+#: Entries of the code lists, from the first, that trips take their zones and payment types from.
+ZONES, PAYMENTS = 8, 4
 
 
 def generate_trips(
@@ -34,10 +36,8 @@ def generate_trips(
     partitions: int | None = None,
 ) -> DataFrame:
     """Trips with ids first_id .. first_id+n-1 in the typed trip schema."""
-    zones = code_entries(codes, "zones")
-    payments = code_entries(codes, "payments")
-    if zones is None or payments is None:
-        raise ValueError("zone and payment lists must be small code lists")
+    zones = code_entries(codes.filter(F.col("pos").between(1, ZONES)), "zones")
+    payments = code_entries(codes.filter(F.col("pos").between(1, PAYMENTS)), "payments")
     if partitions is None:
         partitions = max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
     ids = spark.range(first_id, first_id + n, 1, partitions).withColumnRenamed("id", "trip_id")
@@ -52,12 +52,12 @@ def generate_trips(
         tid.cast("bigint").alias("trip_id"),
         pickup.alias("pickup_datetime"),
         dropoff.alias("dropoff_datetime"),
-        lookup_expr(zones, choice_index(u[3], 8)).alias("pickup_zone"),
-        lookup_expr(zones, choice_index(u[4], 8)).alias("dropoff_zone"),
+        lookup_expr(zones, choice_index(u[3], ZONES)).alias("pickup_zone"),
+        lookup_expr(zones, choice_index(u[4], ZONES)).alias("dropoff_zone"),
         choice_index(u[5], 4).cast("int").alias("passenger_count"),
         (hundredths(u[6], 30, 0).cast("double") / F.lit(100.0)).alias("trip_distance"),
         hundredths_to_money(hundredths(u[7], 80, 5)).alias("fare_amount"),
         hundredths_to_money(hundredths(u[8], 20, 0)).alias("tip_amount"),
         hundredths_to_money(hundredths(u[9], 100, 5)).alias("total_amount"),
-        lookup_expr(payments, choice_index(u[10], 4)).alias("payment_type"),
+        lookup_expr(payments, choice_index(u[10], PAYMENTS)).alias("payment_type"),
     )

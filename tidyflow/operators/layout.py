@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from tidyflow.functions.times import year_bounds
 
 
+#: Rows of a clustered copy's files, a few hundred MB of trips.
+ROWS_PER_FILE = 5_000_000
+
+
 def clustered(df: DataFrame, order: list[Column], partitions: int) -> DataFrame:
     """``df`` range-partitioned on ``order`` into ``partitions`` and sorted within each.
 
@@ -39,15 +43,15 @@ def write_clustered_copy(
     """Save a clustered copy of ``df`` as catalog table ``table`` unless it exists.
 
     Returns True when the copy was written, False when it already existed.
-    ``partitions`` (default: the session's shuffle partitions) sets the
-    number of files; size it so files land near a few hundred MB.  Without
+    ``partitions`` sets the number of files; by default one for every
+    ``ROWS_PER_FILE`` rows, and at least the session's shuffle partitions.  Without
     ``location`` the table is managed (in the session's warehouse) and
     :func:`drop_copy` removes its files too; with it, the files stay at that
     location when the table is dropped.
     """
     if spark.catalog.tableExists(table):
         return False
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.count() // ROWS_PER_FILE)
     writer = clustered(df, order, n).write.mode("ignore").format("parquet")
     if location:
         writer = writer.option("path", location)
@@ -71,9 +75,8 @@ def zone_fare_order() -> list[Column]:
 
 def write_year_partitioned(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write trips partitioned by calendar year of pickup (null pickups: their own folder)."""
-    trips.withColumn("pickup_year", F.year("pickup_datetime")).write.mode(mode).partitionBy(
-        "pickup_year"
-    ).parquet(path)
+    years = trips.withColumn("pickup_year", F.year("pickup_datetime"))
+    years.hint("rebalance", "pickup_year").write.mode(mode).partitionBy("pickup_year").parquet(path)
 
 
 def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:

@@ -271,7 +271,7 @@ WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 # File lists (one row per file read as lines) up to this many rows are
 # broadcast; beyond it they are joined without a broadcast.
-MAX_BROADCAST_FILES = 1_000_000
+MAX_BROADCAST_FILES = 100_000
 
 
 def classify_folder(

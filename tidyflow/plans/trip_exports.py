@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidyflow.operators.typed import TRIP_SCHEMA
 from tidyflow.plans.trip_queries import TRIP_COLUMNS
 from tidyflow.session import scratch_path
-from tidyflow.sources.csv_io import read_csv, write_csv
+from tidyflow.sources.csv_io import read_csv, write_csv, write_quoted_csv
 from tidyflow.sources.tables import read_table
 
 
@@ -43,7 +43,7 @@ TRIP_SAMPLE_EXPORT_SQL = "SELECT * FROM trips ORDER BY trip_id LIMIT 10"
 def trips_csv_roundtrip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole trip table exported as CSV and read back with the trip types."""
     folder = scratch_path(spark, "trips-csv")
-    write_csv(read_table(spark, tables_dir, "trips").select(*TRIP_COLUMNS), folder)
+    write_quoted_csv(read_table(spark, tables_dir, "trips").select(*TRIP_COLUMNS), folder)
     return read_trips_csv(spark, folder)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidyflow.functions.times import ntz_literal
 from tidyflow.operators.layout import (
+    drop_copy,
     read_time_range,
     read_year,
     write_clustered_copy,
@@ -32,10 +33,12 @@ def zone_fare_copy(
 
 
 def zone_fare_clustered_copy_job(spark: SparkSession, tables_dir: str, zone: str = "JFK") -> DataFrame:
-    """Query 2 answered from a new clustered copy of trips."""
+    """One zone's trips by fare, from a new clustered copy; the copy's name leaves the catalog, its files stay."""
     table = f"trips_zone_fare_{uuid.uuid4().hex[:12]}"
-    zone_fare_copy(spark, read_table(spark, tables_dir, "trips"), table, location=scratch_path(spark, table))
-    return zone_trips_by_fare(spark.table(table).select(*TRIP_COLUMNS), zone)
+    path = scratch_path(spark, table)
+    zone_fare_copy(spark, read_table(spark, tables_dir, "trips"), table, location=path)
+    drop_copy(spark, table)
+    return zone_trips_by_fare(spark.read.parquet(path).select(*TRIP_COLUMNS), zone)
 
 
 def trips_year_partitioned_job(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:

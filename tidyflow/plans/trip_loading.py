@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidyflow.operators.generate import generate_trips
 from tidyflow.operators.keys import with_dense_keys
 from tidyflow.operators.tables import append_by_name, existing_table, largest_key
-from tidyflow.operators.typed import TRIP_TYPES, typed_feed, typed_trip_values
+from tidyflow.operators.typed import TRIP_SCHEMA, TRIP_TYPES, typed_feed, typed_trip_values
 from tidyflow.session import scratch_path
 from tidyflow.sources.tables import read_table
 
@@ -61,6 +63,27 @@ def insert_select(spark: SparkSession, table_path: str, feed: DataFrame) -> None
     append_by_name(keyed, table_path, table)
 
 
+def fill_named_table(spark: SparkSession, table: str, feed: DataFrame) -> None:
+    """Append converted export rows to the catalog table ``table``, created with the trip columns if absent.
+
+    New rows are numbered after the table's largest ``trip_id``.  A value that
+    does not convert stops the fill before a row is added.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({TRIP_SCHEMA}) USING parquet")
+    keyed = with_dense_keys(feed.select(*typed_trip_values(feed)), "trip_id", largest_key(spark.table(table), "trip_id"))
+    keyed.select(*TRIP_COLUMNS).write.mode("append").format("parquet").saveAsTable(table)
+
+
+def trips_named_table_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The exported trips in a catalog table, read by its name; without one it gets a new name.
+
+    The table stays in the catalog until it is dropped.
+    """
+    table = table or f"trips_{uuid.uuid4().hex}"
+    fill_named_table(spark, table, read_table(spark, tables_dir, "trip_feed"))
+    return spark.table(table)
+
+
 def generate_trips_into(
     spark: SparkSession, codes: DataFrame, table_path: str, n: int = 500_000, seed: int = 42
 ) -> None:

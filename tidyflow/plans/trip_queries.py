@@ -8,7 +8,8 @@ named ``trips``; the tests run them on DuckDB as an independent check.
 
 Plans, as Catalyst builds them:
 
-* year and range scans: one stage, the range pushed into the Parquet scan;
+* year and range scans: one stage that reads every row (Parquet keeps no statistics
+  for times without zone; a copy partitioned by month lets a range skip the rest);
 * one zone by fare: pushed equality filter, range exchange, sort;
 * revenue per zone: two-column scan, partial aggregate on each task (so a
   zone holding a third of all rows costs no more than any other), hash
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidyflow.functions.times import ntz_literal, seconds_between, year_bounds
@@ -329,3 +330,44 @@ ORDER BY trips DESC, pickup_zone ASC NULLS FIRST, dropoff_zone ASC NULLS FIRST
 
 def zone_pair_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_pair_trips(read_table(spark, tables_dir, "trips"))
+
+
+def _hour_start(time: Column) -> Column:
+    """The start of the clock hour, without passing through the session's time zone."""
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.extract(F.lit("SECOND"), time))
+    return time - past
+
+
+def zone_balance_by_hour(trips: DataFrame) -> DataFrame:
+    """Departures and arrivals per zone and hour, and how many more cabs came than left so far.
+
+    A null zone or time drops only its own side of a trip.  Counting comes
+    first, so the running sum sees one row per zone and hour.
+    """
+    departure = F.struct(F.col("pickup_zone").alias("zone"), F.col("pickup_datetime").alias("time"), F.lit(1).alias("left"))
+    arrival = F.struct(F.col("dropoff_zone").alias("zone"), F.col("dropoff_datetime").alias("time"), F.lit(0).alias("left"))
+    events = trips.select(F.inline(F.array(departure, arrival))).filter("zone is not null and time is not null")
+    hours = events.groupBy("zone", _hour_start(F.col("time")).alias("hour")).agg(
+        F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals")
+    )
+    so_far = Window.partitionBy("zone").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hours.withColumn("balance", F.sum(F.col("arrivals") - F.col("departures")).over(so_far))
+
+
+def zone_balance_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_balance_by_hour(read_table(spark, tables_dir, "trips"))
+
+
+ZONE_BALANCE_BY_HOUR_SQL = """
+WITH events AS (
+  SELECT pickup_zone AS zone, date_trunc('hour', pickup_datetime) AS hour, 1 AS departures, 0 AS arrivals FROM trips
+  UNION ALL
+  SELECT dropoff_zone, date_trunc('hour', dropoff_datetime), 0, 1 FROM trips
+), hours AS (
+  SELECT zone, hour, SUM(departures) AS departures, SUM(arrivals) AS arrivals FROM events
+  WHERE zone IS NOT NULL AND hour IS NOT NULL GROUP BY zone, hour
+)
+SELECT zone, hour, CAST(departures AS BIGINT) AS departures, CAST(arrivals AS BIGINT) AS arrivals,
+  CAST(SUM(arrivals - departures) OVER (PARTITION BY zone ORDER BY hour) AS BIGINT) AS balance
+FROM hours
+"""

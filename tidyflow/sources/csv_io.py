@@ -10,7 +10,12 @@ set to a text that never occurs, so only truly empty fields become null).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidyflow.functions.numbers import UNICODE_SPACE_CLASS
+from tidyflow.functions.times import format_ntz
 
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -41,12 +46,39 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Text that :func:`write_quoted_csv` puts in quotes.
+NEEDS_QUOTES = rf'[,"\r\n]|^{UNICODE_SPACE_CLASS}|{UNICODE_SPACE_CLASS}\z|^\z'
+
 
 def write_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write ``df`` as headered CSV part files into ``folder``."""
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(folder)
 
 
+def _field(text: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), "").when(text.rlike(NEEDS_QUOTES), quoted).otherwise(text)
+
+
+def _text(df: DataFrame, name: str) -> Column:
+    column = F.col(f"`{name}`")
+    return format_ntz(column) if isinstance(df.schema[name].dataType, T.TimestampNTZType) else column.cast("string")
+
+
+def write_quoted_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as CSV part files into ``folder``, each with the header as its first line.
+
+    Unlike :func:`write_csv` it also quotes text with white space at an end,
+    which other readers may trim.  Spark names the part files ``.txt``, as the
+    lines are built from column expressions and written as text.
+    """
+    header = F.concat_ws(",", *[_field(F.lit(c)) for c in df.columns])
+    line = F.concat_ws(",", *[_field(_text(df, c)) for c in df.columns])
+    # The lower 33 bits count the rows of a partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)).write.mode(mode).text(folder)
+
+
 def read_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read CSV part files written by :func:`write_csv` with a given schema."""
+    """Read CSV part files written by the functions above with a given schema."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(folder)

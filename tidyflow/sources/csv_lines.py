@@ -90,7 +90,7 @@ def _with_start_states(steps: DataFrame, before: WindowSpec, name: str) -> DataF
 
 # The block table has one row per block; beyond this many rows it is joined
 # without a broadcast.
-MAX_BROADCAST_BLOCKS = 1_000_000
+MAX_BROADCAST_BLOCKS = 100_000
 
 
 def records_from_lines(lines: DataFrame) -> DataFrame:
