@@ -213,16 +213,6 @@ def failed_output(classified: DataFrame) -> DataFrame:
     return classified.filter(F.col("status") == FAILED).select("file_name", "cause")
 
 
-def run_records_etl_on_texts(
-    texts: DataFrame,
-    output_folder: str,
-    stop_at_short_row: bool = False,
-    output_format: str = "parquet",
-) -> EtlRun:
-    """Clean the files in ``texts`` (``file_name``, ``content``) into ``output_folder``."""
-    return write_outputs(classify_files(texts), output_folder, stop_at_short_row, output_format)
-
-
 def write_outputs(
     classified: DataFrame,
     output_folder: str,
