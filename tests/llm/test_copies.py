@@ -12,6 +12,7 @@ from tests.llm.odd_rows import ODD_TEXTS, documents
 from tidyflow.llm.decontamination import contamination_job, mark_contamination
 from tidyflow.llm.near_copies import group_near_copies, keep_one_of_each, runs_needed
 from tidyflow.llm.passages import chain, common_words, shared_passages
+from tidyflow.llm.words import windows, word_hashes
 from tidyflow.sources.tables import read_table
 
 
@@ -72,6 +73,19 @@ def test_passages_are_found_whole_and_edited(spark):
     assert shared_passages(documents(spark, texts).filter("false")).count() == 0
 
 
+def test_every_run_of_fifty_shared_words_is_found(spark, sf_dir):
+    texts = {r.doc_id: r.text for r in read_table(spark, sf_dir, "documents").collect()}
+    repeats = " ".join(f"w{i} " * 17 for i in range(8))
+    texts |= {10**6: repeats, 10**6 + 1: repeats.upper()}
+    holders = {}
+    for doc_id, text in texts.items():
+        for run in windows(word_hashes(text), 50).tolist() if len(word_hashes(text)) >= 50 else []:
+            holders.setdefault(run, set()).add(doc_id)
+    want = set().union(*(ids for ids in holders.values() if len(ids) > 1))
+    rows = shared_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert 10**6 in want and want <= {r.doc_id for r in rows} | {r.source_doc_id for r in rows}
+
+
 def test_chains_keep_order_and_alignment_counts_common_words():
     xs, ys = np.array([0, 5, 10, 15, 200]), np.array([100, 105, 3, 115, 300])
     assert chain(xs, ys)[0] == ([0, 5, 15], [100, 105, 115])
