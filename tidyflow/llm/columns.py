@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidyflow.session import scratch_path
+
 REST = "rest"
 
 
@@ -41,3 +43,14 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     A larger one is returned as it is, and Spark joins it by a shuffle.
     """
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
+def written(table: DataFrame) -> DataFrame:
+    """The table, written to a new folder under the checkpoint folder and read again.
+
+    Like a checkpoint it outlives lost executors, but compressed columns take
+    a fraction of the disk that checkpointed rows do.
+    """
+    path = scratch_path(table.sparkSession, "step")
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
