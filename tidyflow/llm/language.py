@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidyflow.llm.columns import broadcast_if_small, pack, unpack
+from tidyflow.llm.columns import broadcast_if_small, pack, unpack, written
 from tidyflow.llm.words import mix, seeds
 from tidyflow.sources.tables import read_table
 
@@ -116,11 +116,21 @@ def _slots(found: np.ndarray) -> list[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """Up to ``per_language`` rows of each language, picked by a hash of their id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (
+    """Up to ``per_language`` rows of each language, picked by a hash of their id.
+
+    Only the lowest hashes, about twice as many as wanted, are put in order,
+    so that no task grows with a language's documents.
+    """
+    ids = written(labelled.groupBy("lang").agg(F.approx_count_distinct("id").alias("ids")))
+    place = F.xxhash64("id")
+    lowest = (
         labelled.select("id", "lang")
-        .withColumn("place", F.row_number().over(order))
+        .join(broadcast_if_small(ids), "lang")
+        .filter(place / 2.0**64 + 0.5 <= 2 * per_language / F.col("ids"))
+    )
+    order = Window.partitionBy("lang").orderBy(place, "id")
+    chosen = (
+        lowest.withColumn("place", F.row_number().over(order))
         .filter(F.col("place") <= per_language)
         .select("id", "lang")
         .distinct()
