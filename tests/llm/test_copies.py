@@ -11,7 +11,7 @@ import numpy as np
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tidyflow.llm.decontamination import contamination_job, mark_contamination
 from tidyflow.llm.near_copies import group_near_copies, keep_one_of_each, runs_needed
-from tidyflow.llm.passages import chain, common_words, shared_passages
+from tidyflow.llm.passages import GAP_COST, MAX_GAP, SEED_WORDS, chain, common_words, shared_passages
 from tidyflow.llm.words import windows, word_hashes
 from tidyflow.sources.tables import read_table
 
@@ -93,6 +93,22 @@ def test_chains_keep_order_and_alignment_counts_common_words():
     assert common_words(a, b) == 4
 
 
+def test_the_best_chain_scores_as_by_brute_force():
+    rng = random.Random(6)
+    for _ in range(200):
+        shift, span = rng.randrange(5), rng.choice((15, 60, 300))
+        matches = {(x, x + shift) for x in rng.sample(range(span), 10)}
+        matches = sorted(matches | {(rng.randrange(span), rng.randrange(span)) for _ in range(rng.randrange(15))})
+        best = {}
+        for x, y in matches:
+            earlier = [best[a, b] - GAP_COST * (x - a + y - b) for a, b in best if a < x and b < y]
+            best[x, y] = SEED_WORDS + max([0, *earlier])
+        chains = chain(*np.array(matches).T)
+        assert sorted((x, y) for xs, ys in chains for x, y in zip(xs, ys, strict=True)) == matches
+        found = max(SEED_WORDS * len(xs) - GAP_COST * (xs[-1] - xs[0] + ys[-1] - ys[0]) for xs, ys in chains)
+        assert span > MAX_GAP or abs(found - max(best.values())) < 1e-6
+
+
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
