@@ -54,6 +54,15 @@ def test_main_text_is_the_article(spark):
     assert extract_main_text(rows.filter("false")).count() == 0
 
 
+def test_layouts_named_after_furniture_keep_the_article():
+    for wrapper in ('class="site has-sidebar"', 'id="page" class="no-header"', 'class="sidebar layout"', 'class="widget"'):
+        page = PAGE.replace("<article>", f"<div {wrapper}><article>").replace("</article>", "</article></div>")
+        assert main_text(page) == main_text(page.replace("article>", "section>")) == ARTICLE
+    assert main_text(PAGE.replace("<h1>", '<header class="entry-header"><h1>').replace("</h1>", "</h1></header>")) == ARTICLE
+    comments = '<div id="comments">' + "<article class=comment><p>I liked it, thanks, and more.</p></article>" * 12 + "</div>"
+    assert main_text(PAGE.replace("<footer>", f"{comments}<footer>")) == ARTICLE
+
+
 def test_licences_are_found_with_their_place(spark):
     texts = [
         "Some words first.\nThis work is licensed under the GNU General Public License, version 3.",

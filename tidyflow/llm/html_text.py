@@ -39,6 +39,12 @@ FURNITURE = set(
     "modal nav navbar navigation newsletter notice notices pagination pager popup promo related replies search "
     "share sharing sidebar signup skip social sponsor sponsored sponsors subscribe subscription toolbar widget".split()
 )
+#: Of these, the words for what readers wrote, which can be longer than the article.
+REPLIES = set("comment comments discussion disqus replies".split())
+#: Words that make a class name speak of a layout or a state, such as has-sidebar or comments-open.
+STATES = set("closed disabled enabled has hide no open show with without".split())
+#: Words that make a header the article's own, such as entry-header.
+OF_ARTICLE = set("article content entry post story".split())
 #: Elements that hold a whole article, whatever their class.
 ARTICLE = {"article", "main"}
 #: An element that ends an open one of these when it starts.
@@ -69,6 +75,7 @@ class Block:
 class Page:
     blocks: list[Block] = field(default_factory=list)
     articles: set[int] = field(default_factory=set)
+    named: dict[int, set[str]] = field(default_factory=dict)
 
 
 class _Reader(HTMLParser):
@@ -94,19 +101,26 @@ class _Reader(HTMLParser):
             self.end_block()
         del self.open[place:]
 
-    def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT:
-            return True
-        within = any(e.tag in ARTICLE for e in self.open)
-        if tag == "header" and not within:
+    def is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in LEFT_OUT or tag == "header" and not self.in_article():
             return True
         values = dict(attrs)
-        if "hidden" in values or values.get("aria-hidden") == "true":
-            return True
+        return "hidden" in values or values.get("aria-hidden") == "true"
+
+    def in_article(self) -> bool:
+        return any(e.tag in ARTICLE for e in self.open)
+
+    def furniture_words(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """The words in the element's names that mark furniture."""
+        within = self.in_article()
         if tag in ARTICLE and not within or tag in ("html", "body") or tag in INLINE:
-            return False
-        names = " ".join(values.get(a) or "" for a in ("class", "id", "role"))
-        return any(part.lower() in FURNITURE for part in NAME_PART.findall(names))
+            return set()
+        values, found = dict(attrs), set()
+        for name in " ".join(values.get(a) or "" for a in ("class", "id", "role")).split():
+            parts = {part.lower() for part in NAME_PART.findall(name)}
+            if not parts & STATES:
+                found |= parts & FURNITURE - ({"header"} if within or parts & OF_ARTICLE else set())
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -122,7 +136,9 @@ class _Reader(HTMLParser):
                 if self.open[place].tag not in INLINE and (tag not in ENDS or self.open[place].tag in LISTS):
                     break
         self.count += 1
-        left_out = bool(self.open and self.open[-1].left_out) or self.is_furniture(tag, attrs)
+        left_out = bool(self.open and self.open[-1].left_out) or self.is_left_out(tag, attrs)
+        if not left_out and (words := self.furniture_words(tag, attrs)):
+            self.page.named[self.count] = words
         self.open.append(Element(tag, self.count, left_out))
         if tag in ARTICLE and not left_out:
             self.page.articles.add(self.count)
@@ -152,9 +168,37 @@ def read_page(html: str | None) -> Page:
     reader.feed(html or "")
     reader.close()
     reader.end_block()
+    drop_furniture(reader.page)
     return reader.page
 
 
+def drop_furniture(page: Page) -> None:
+    """Drop the blocks in elements named as furniture, unless an element holds the article.
+
+    Names alone can't tell, as layouts are named after what stands in them.
+    An element holds the article if most of the page's running text is in
+    it, or the largest article element, if that is no mere teaser.  Readers'
+    comments go first, and only if they leave some other text.
+    """
+    for replies in (True, False):
+        held: dict[int, int] = defaultdict(int)
+        total = 0
+        for block in page.blocks:
+            own = max(len(block.text) - block.linked, 0)
+            total += own
+            for number in block.inside:
+                held[number] += own
+        article = max(page.articles, key=lambda n: held[n], default=0)
+        around = next((b.inside for b in page.blocks if article in b.inside), ())
+        if replies or held[article] < total / 4:
+            around = ()
+        most = (0.9 if replies else 0.5) * total
+        dropped = {
+            n for n, words in page.named.items() if bool(words & REPLIES) == replies and held[n] <= most and n not in around
+        }
+        page.blocks = [b for b in page.blocks if dropped.isdisjoint(b.inside)]
+
+
 def path_scores(blocks: list[Block]) -> np.ndarray:
     """Per block, text and punctuation per node of its tag path, smoothed along the page and fused."""
     sums: dict[tuple[str, ...], np.ndarray] = defaultdict(lambda: np.zeros(3))
