@@ -63,6 +63,21 @@ def test_layouts_named_after_furniture_keep_the_article():
     assert main_text(PAGE.replace("<footer>", f"{comments}<footer>")) == ARTICLE
 
 
+def test_content_beside_the_main_section_and_references_are_kept():
+    long = [f"Paragraph {i} tells, at some length, what happened; then it ends, as all do." for i in range(24)]
+    lead, last = "The lead says, in short, what the whole text is about; read on, please.", "The end, which stands apart, closes it; that is all, dear reader."
+    links = ["First source", "Second source", "Third source"]
+
+    def page(tag):
+        menu = "<ul><li><a href=/>Home</a><li><a href=/a>About</a><li><a href=/b>Contact</a></ul>"
+        listed = "".join(f"<li><a href=/{i}>{link}</a>" for i, link in enumerate(links))
+        body = "".join(f"<p>{text}</p>" for text in long) + f"<h2>References</h2><ol>{listed}</ol>"
+        return f"<body>{menu}<div><p>{lead}</p></div><{tag}>{body}</{tag}><div><h2>Coda</h2><p>{last}</p></div></body>"
+
+    assert main_text(page("div")).split("\n") == [lead, *long, "References", *links, "Coda", last]
+    assert main_text(page("article")).split("\n") == [*long, "References", *links]
+
+
 def test_licences_are_found_with_their_place(spark):
     texts = [
         "Some words first.\nThis work is licensed under the GNU General Public License, version 3.",

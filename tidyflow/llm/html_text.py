@@ -50,6 +50,7 @@ ARTICLE = {"article", "main"}
 #: An element that ends an open one of these when it starts.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 LISTS = {"ul", "ol", "dl", "table"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PUNCTUATION = re.compile(r"[.,;:!?…。、，؛،]")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
@@ -215,9 +216,11 @@ def main_text(html: str | None) -> str:
     """The article's blocks, one per line.
 
     Blocks whose path scores at least half the mean, weighted by length, are
-    content.  The article is the innermost section that holds nearly all of
-    them, or the article element around it, with all its blocks but lists of
-    links; a main heading before it belongs to it.
+    content, wherever they stand; only an article element excludes what is in
+    none.  The innermost section that holds nearly all content, or the article
+    element around it, adds its other blocks.  Headings go with the content
+    they stand before, and a main heading before the section belongs to it.
+    Outside article elements, lists of links before the content are menus.
     """
     page = read_page(html)
     if not page.blocks:
@@ -238,12 +241,23 @@ def main_text(html: str | None) -> str:
     for b in blocks:
         links[b.path] = [x + y for x, y in zip(links[b.path], (1, b.linked, len("".join(b.text.split()))), strict=True)]
     is_menu = {path for path, (nodes, linked, chars) in links.items() if nodes >= 3 and linked >= 0.9 * chars}
-    kept, begun = [], False
-    for block in blocks:
+    first = int(chosen.argmax())
+    kept, heads, begun = [], [], False
+    for place, block in enumerate(blocks):
         within = not section or section in block.inside
         begun |= within
-        if within and block.path not in is_menu or not begun and block.path[-1:] == ("h1",):
-            kept.append(block.text)
+        if within:
+            keep = section in page.articles or place > first or block.path not in is_menu
+        else:
+            of_article = section not in page.articles or not page.articles.isdisjoint(block.inside)
+            keep = chosen[place] and of_article and block.path not in is_menu
+        if keep or not begun and block.path[-1:] == ("h1",):
+            kept += [*heads, block.text]
+            heads = []
+        elif block.path[-1:] and block.path[-1] in HEADINGS:
+            heads.append(block.text)
+        else:
+            heads = []
     return "\n".join(kept)
 
 
