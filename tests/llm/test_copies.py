@@ -73,6 +73,17 @@ def test_passages_are_found_whole_and_edited(spark):
     assert shared_passages(documents(spark, texts).filter("false")).count() == 0
 
 
+def test_a_passage_is_found_whose_parts_stand_in_earlier_and_later_documents(spark):
+    rng = random.Random(7)
+    passage = _words(rng, 50)
+    parts = [" ".join([*_words(rng, 30), *passage[i : i + 12], *_words(rng, 30)]) for i in range(0, 45, 3)]
+    holders = [" ".join([*_words(rng, 40), *passage, *_words(rng, 40)]) for _ in range(2)]
+    rows = shared_passages(documents(spark, [*parts, *holders, *parts[::-1]])).collect()
+    first = len(parts) + 1
+    found = [r for r in rows if (r.doc_id, r.source_doc_id) == (first + 1, first)]
+    assert [(r.start_word, r.end_word, r.source_start, r.identity) for r in found] == [(40, 90, 40, 1.0)]
+
+
 def test_every_run_of_fifty_shared_words_is_found(spark, sf_dir):
     texts = {r.doc_id: r.text for r in read_table(spark, sf_dir, "documents").collect()}
     repeats = " ".join(f"w{i} " * 17 for i in range(8))
