@@ -84,6 +84,18 @@ def test_a_passage_is_found_whose_parts_stand_in_earlier_and_later_documents(spa
     assert [(r.start_word, r.end_word, r.source_start, r.identity) for r in found] == [(40, 90, 40, 1.0)]
 
 
+def test_passages_with_every_sixth_word_changed_are_found(spark):
+    rng = random.Random(8)
+    texts = []
+    for phase in range(24):
+        passage = _words(rng, 120)
+        edited = ["changed" if (i + phase) % 6 == 0 else word for i, word in enumerate(passage)]
+        texts += [" ".join([*_words(rng, 50), *p, *_words(rng, 50)]) for p in (passage, edited)]
+    rows = shared_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.source_doc_id) for r in rows} == {(i, i - 1) for i in range(2, len(texts) + 1, 2)}
+    assert all(0.8 <= r.identity < 0.9 for r in rows)
+
+
 def test_every_run_of_fifty_shared_words_is_found(spark, sf_dir):
     texts = {r.doc_id: r.text for r in read_table(spark, sf_dir, "documents").collect()}
     repeats = " ".join(f"w{i} " * 17 for i in range(8))
