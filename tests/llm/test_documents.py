@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tidyflow.llm.html_text import extract_main_text, main_text
 from tidyflow.llm.language import fit_languages, identify_languages, language_job
-from tidyflow.llm.licences import scan_licences
+from tidyflow.llm.licence_texts import BSD_2, BSD_LAST, GPL, LICENCES, MIT, MIT_LAST
+from tidyflow.llm.licences import find_licences, scan_licences, templates_of
 from tidyflow.llm.mixing import cycled_weights, fill_to_weights, mix_sources, mixing_job
 from tidyflow.llm.token_totals import RANKS_FILE, commit_batch, count_tokens, token_totals
 from tidyflow.llm.words import word_hashes
@@ -89,6 +90,21 @@ def test_licences_are_found_with_their_place(spark):
     assert scan_licences(documents(spark, texts).filter("false")).count() == 0
 
 
+def test_related_licences_are_told_apart_and_found_whole():
+    templates = templates_of(LICENCES)
+    for text, licence in (
+        (GPL.format("Affero ", 3), "AGPL-3.0"),
+        (GPL.format("Lesser ", 3).replace("program", "library"), "LGPL-3.0"),
+        (GPL.format("", 2), "GPL-2.0"),
+        ("Licensed under the BSD 3-Clause License.", "BSD-3-Clause"),
+        ("Released under the ISC License.", "ISC"),
+        (MIT + MIT_LAST, "MIT"),
+        (BSD_2 + BSD_LAST, "BSD-2-Clause"),
+    ):
+        found = find_licences(f"Before it. {text} After it.", templates, 0.85)
+        assert [(f[0], f[2], f[3]) for f in found] == [(licence, 2, 2 + len(word_hashes(text)))]
+
+
 def test_token_totals_follow_signed_batches(spark, tmp_path):
     store = str(tmp_path / "store")
     assert token_totals(spark, store).count() == 0

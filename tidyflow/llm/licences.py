@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,20 @@ class Template:
     size: int
 
 
-def templates_of(licences: list[tuple[str, str]]) -> list[Template]:
-    out = []
+class Templates(list[Template]):
+    @cached_property
+    def known(self) -> np.ndarray:
+        """All bigrams of the templates, in order."""
+        return np.unique(np.concatenate([t.bigrams for t in self]))
+
+    @cached_property
+    def holds(self) -> np.ndarray:
+        """Per known bigram and template, whether the template has it."""
+        return np.stack([np.isin(self.known, t.bigrams) for t in self], axis=1)
+
+
+def templates_of(licences: list[tuple[str, str]]) -> Templates:
+    out = Templates()
     for licence, text in licences:
         bigrams = windows(word_hashes(text), 2)
         out.append(Template(licence, *np.unique(bigrams, return_counts=True), len(bigrams)))
@@ -42,7 +55,7 @@ def dice(bigrams: np.ndarray, template: Template) -> float:
     return 2 * float(shared) / (len(bigrams) + template.size)
 
 
-def find_licences(text: str | None, templates: list[Template], min_score: float) -> list[tuple]:
+def find_licences(text: str | None, templates: Templates, min_score: float) -> list[tuple]:
     """The best passage per licence that scores ``min_score``: (licence, score, start word, end word).
 
     Where passages overlap, as those of a licence's versions do, the one with
@@ -52,17 +65,15 @@ def find_licences(text: str | None, templates: list[Template], min_score: float)
     if len(words) < 2:
         return []
     bigrams = windows(words, 2)
-    known = np.unique(np.concatenate([t.bigrams for t in templates]))
-    places = np.flatnonzero(np.isin(bigrams, known))
+    places = np.flatnonzero(np.isin(bigrams, templates.known))
+    held = templates.holds[np.searchsorted(templates.known, bigrams[places])]
     best: dict[str, tuple] = {}
-    for template in templates:
+    for template, n_hits, is_hit in zip(templates, held.sum(axis=0).tolist(), held.T, strict=True):
         # A passage of n bigrams shares at most min(n, size), which bounds both its size and what it must share.
         least = min_score * template.size / (2 - min_score)
-        if len(places) < least:
-            continue
-        hits = places[np.isin(bigrams[places], template.bigrams)]
-        if len(hits) < least:
+        if n_hits < least:
             continue
+        hits = places[is_hit]
         longest = int((2 - min_score) * template.size / min_score)
         ends = np.searchsorted(hits, hits + longest)
         inside = ends - np.arange(len(hits))
@@ -94,7 +105,7 @@ def scan_licences(
     equal passages the first is given.  Documents without a licence, such as
     null texts, have no row; repeated documents have theirs each.
     """
-    templates = [t for t in templates_of(licences) if t.size]
+    templates = Templates(t for t in templates_of(licences) if t.size)
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
