@@ -46,8 +46,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Say how often the training mix takes each document; those that it leaves out have 0 copies."""
-    return mix_sources(docs, cycled_weights(docs))
+    """The documents of the training mix; ``copies`` says how often it takes each."""
+    return mix_sources(docs, cycled_weights(docs)).filter("copies > 0")
 
 
 STAGES = [

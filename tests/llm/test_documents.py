@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tidyflow.llm.html_text import extract_main_text, main_text
 from tidyflow.llm.language import fit_languages, identify_languages, language_job
@@ -146,3 +147,10 @@ def test_mix_of_odd_rows(spark):
     rows = mix_sources(docs, cycled_weights(docs)).collect()
     assert len(rows) == len(ODD_TEXTS) and all(0 <= r.copies <= 3 for r in rows)
     assert mix_sources(docs.filter("false"), cycled_weights(docs)).count() == 0
+
+
+def test_the_training_mix_holds_only_documents_it_takes(spark, sf_dir):
+    docs = read_table(spark, sf_dir, "documents")
+    taken = mix_sources(docs, cycled_weights(docs)).filter("copies > 0").count()
+    rows = mix(spark, docs, sf_dir)
+    assert 0 < rows.count() == taken < docs.count() and rows.filter("copies < 1").count() == 0
