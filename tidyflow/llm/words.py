@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -75,6 +76,14 @@ def _blocks(data: np.ndarray, is_word: np.ndarray):
         start = end
 
 
+def _substring_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per piece of ``block``, the same wherever the piece stands."""
+    powers, inverse = _powers(max(20, len(block).bit_length()))
+    sums = np.zeros(len(block) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[block] * powers[: len(block)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(text: str | None, is_word: np.ndarray = ALNUM, fold_case: bool = True) -> np.ndarray:
     """One 64-bit hash per word of the whole text, in order; none for a null text.
 
@@ -89,13 +98,24 @@ def word_hashes(text: str | None, is_word: np.ndarray = ALNUM, fold_case: bool =
     for block in _blocks(data, is_word):
         starts, ends = word_spans(block, is_word)
         if len(starts):
-            powers, inverse = _powers(max(20, len(block).bit_length()))
-            sums = np.zeros(len(block) + 1, dtype=np.uint64)
-            np.cumsum(_BYTE_VALUES[block] * powers[: len(block)], out=sums[1:])
-            found.append(mix((sums[ends] - sums[starts]) * inverse[starts]))
+            found.append(_substring_hashes(block, starts, ends))
     return np.concatenate(found) if found else np.empty(0, dtype=np.uint64)
 
 
+def start_hashes(text: str | None, lengths: tuple[int, ...]) -> Iterator[np.ndarray]:
+    """Per length, hashes of the words' first bytes up to it, a bounded block of the text at a time.
+
+    Case is ignored for all letters.
+    """
+    data = np.frombuffer((text or "").lower().encode("utf-8", "replace"), dtype=np.uint8)
+    for block in _blocks(data, ALNUM):
+        starts, ends = word_spans(block, ALNUM)
+        if len(starts):
+            yield _substring_hashes(
+                block, np.tile(starts, len(lengths)), np.concatenate([np.minimum(ends, starts + n) for n in lengths])
+            )
+
+
 def windows(words: np.ndarray, n: int) -> np.ndarray:
     """One hash per run of ``n`` words; a text of fewer words, but not none, is one run."""
     if len(words) == 0:
