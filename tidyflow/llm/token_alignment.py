@@ -13,7 +13,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -52,71 +51,46 @@ def common_run(ends_a: list[int], ends_b: list[int], i: int, j: int) -> int:
     return i - start
 
 
+def crossings(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
+    """Positions of the tokens of both sides that overlap without ending together, in order."""
+    cross_a, cross_b = [], []
+    i = j = 0
+    while i < len(ends_a):
+        n = common_run(ends_a, ends_b, i, j)
+        i, j = i + n, j + n
+        if i < len(ends_a):
+            end_a, end_b = ends_a[i], ends_b[j]
+            while end_a != end_b:
+                cross_a.append(i)
+                cross_b.append(j)
+                if end_a < end_b:
+                    i += 1
+                    end_a = ends_a[i]
+                else:
+                    j += 1
+                    end_b = ends_b[j]
+            i, j = i + 1, j + 1
+    return cross_a, cross_b
+
+
 @dataclass
 class Vocabulary:
-    """What the alignment needs of each id: its bytes, their number, and its name inside and at the end of a group."""
+    """The bytes of each id and their number."""
 
     tokens: list[bytes]
-    lengths: list[int]
-    inner: list[str]
-    last: list[str]
+    lengths: np.ndarray
 
 
 @lru_cache(maxsize=4)
-def _vocabulary(encoder: ByteLevelEncoder | PieceEncoder, end: str) -> Vocabulary:
-    tokens, ids = encoder.token_bytes(), range(len(encoder.token_bytes()))
-    return Vocabulary(tokens, [len(token) for token in tokens], [f"{i}," for i in ids], [f"{i}{end}" for i in ids])
-
-
-@dataclass
-class Side:
-    """One tokenizer's ids of a text and the byte offset at which each token ends."""
-
-    vocabulary: Vocabulary
-    ids: list[int]
-    ends: list[int]
-
+def _vocabulary(encoder: ByteLevelEncoder | PieceEncoder) -> Vocabulary:
+    tokens = encoder.token_bytes()
+    return Vocabulary(tokens, np.array([len(token) for token in tokens]))
 
-def align(a: Side, b: Side) -> tuple[int, str, list[int], list[int]]:
-    """The groups of tokens between places where both sides end one, and the tokens that overlap.
 
-    Returns the number of groups, their text ``1,2|3;4|5`` with the ids of
-    both sides, and two lists of ids that hold each pair of overlapping
-    tokens once, in order.
-    """
-    names, links_a, links_b = [], [], []
-    i = j = n_groups = 0
-    while i < len(a.ids):
-        n = common_run(a.ends, b.ends, i, j)
-        if n:
-            run_a, run_b = a.ids[i : i + n], b.ids[j : j + n]
-            links_a += run_a
-            links_b += run_b
-            run = [""] * (2 * n)
-            run[::2] = [a.vocabulary.last[x] for x in run_a]
-            run[1::2] = [b.vocabulary.last[x] for x in run_b]
-            names += run
-            i, j, n_groups = i + n, j + n, n_groups + n
-        if i < len(a.ids):
-            first_a, first_b = i, j
-            end_a, end_b = a.ends[i], b.ends[j]
-            while end_a != end_b:
-                links_a.append(a.ids[i])
-                links_b.append(b.ids[j])
-                if end_a < end_b:
-                    i += 1
-                    end_a = a.ends[i]
-                else:
-                    j += 1
-                    end_b = b.ends[j]
-            links_a.append(a.ids[i])
-            links_b.append(b.ids[j])
-            names += [a.vocabulary.inner[x] for x in a.ids[first_a:i]]
-            names.append(a.vocabulary.last[a.ids[i]])
-            names += [b.vocabulary.inner[x] for x in b.ids[first_b:j]]
-            names.append(b.vocabulary.last[b.ids[j]])
-            i, j, n_groups = i + 1, j + 1, n_groups + 1
-    return n_groups, "".join(names)[:-1], links_a, links_b
+@lru_cache(maxsize=2)
+def _names(size_a: int, size_b: int) -> list[str]:
+    """How each side's ids are written inside a group and at the end of their side of it."""
+    return [f"{i}{mark}" for size, end in ((size_a, "|"), (size_b, ";")) for mark in (",", end) for i in range(size)]
 
 
 def align_text(text: str | None, encoder_a: ByteLevelEncoder, encoder_b: PieceEncoder) -> tuple:
@@ -129,16 +103,36 @@ def align_text(text: str | None, encoder_a: ByteLevelEncoder, encoder_b: PieceEn
     nothing = (0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int32))
     if not text:
         return nothing
-    sides = []
-    for encoder, read, end in ((encoder_a, f" {text}", "|"), (encoder_b, text, ";")):
-        vocabulary, ids = _vocabulary(encoder, end), encoder.encode(read)
-        if b"".join([vocabulary.tokens[i] for i in ids]) != f" {text}".encode():
+    ids, ends, sizes = [], [], []
+    for encoder, read in ((encoder_a, f" {text}"), (encoder_b, text)):
+        vocabulary, found = _vocabulary(encoder), encoder.encode(read)
+        if b"".join([vocabulary.tokens[i] for i in found]) != f" {text}".encode():
             return nothing
-        sides.append(Side(vocabulary, ids, list(accumulate([vocabulary.lengths[i] for i in ids]))))
-    n_groups, groups, links_a, links_b = align(*sides)
-    links = np.array(links_a, dtype=np.int64) << 32 | np.array(links_b, dtype=np.int64)
+        ids.append(np.array(found, dtype=np.int64))
+        ends.append(np.cumsum(vocabulary.lengths[ids[-1]]))
+        sizes.append(len(vocabulary.tokens))
+    (ids_a, ids_b), (ends_a, ends_b), (size_a, size_b) = ids, ends, sizes
+    cross_a, cross_b = (np.array(c, dtype=np.int64) for c in crossings(ends_a.tolist(), ends_b.tolist()))
+
+    # Of two tokens that cross, the one that ends first stands inside a group; all others end one.
+    last_a, last_b = np.ones(len(ids_a), dtype=np.int64), np.ones(len(ids_b), dtype=np.int64)
+    a_first = ends_a[cross_a] < ends_b[cross_b]
+    last_a[cross_a[a_first]] = 0
+    last_b[cross_b[~a_first]] = 0
+    end_a, end_b = np.flatnonzero(last_a), np.flatnonzero(last_b)
+
+    # A group's tokens of the first side are written before those of the second.
+    order = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+    before = np.append(0, end_b + 1)[np.cumsum(last_a) - last_a]
+    order[np.arange(len(ids_a)) + before] = ids_a + last_a * size_a
+    before = (end_a + 1)[np.cumsum(last_b) - last_b]
+    order[np.arange(len(ids_b)) + before] = 2 * size_a + ids_b + last_b * size_b
+    names = _names(size_a, size_b)
+    groups = "".join([names[i] for i in order.tolist()])[:-1]
+
+    links = ids_a[np.append(end_a, cross_a)] << 32 | ids_b[np.append(end_b, cross_b)]
     pairs, times = np.unique(links, return_counts=True)
-    return len(sides[0].ids), len(sides[1].ids), n_groups, groups, pairs, times.astype(np.int32)
+    return len(ids_a), len(ids_b), len(end_a), groups, pairs, times.astype(np.int32)
 
 
 def align_documents(
