@@ -177,3 +177,34 @@ def test_quotes_inside_fields_read_alike_whole_and_as_lines(spark, tmp_path):
     assert {(r.file_name, r.record_no): r.fields for r in whole.collect()} == want
     lines = csv_lines.csv_scan_lines(spark, str(tmp_path))[1]
     assert {(r.file_name, r.record_no): r.fields for r in lines.collect()} == want
+
+
+# Made up for the test: quotes that never close, with and without a last line break.
+OPEN_TEXTS = [
+    'id,name,amount\n1,"abc,5\n2,x,6\n3,y,7\n',
+    'id,name,amount\n1,"abc,5\n2,x,6\n3,y,7',
+    'id,name,amount\r\n1,z,2\r\n2,"a ""b"", c\r\n\r\n3,y,7\r\n',
+    'id,name,amount\n1,x,"',
+    'id,name,amount\n1,x,"\n',
+    'id,"name,amount\n1,x,2\n',
+    'id,name,amount\n1,"two\nlines",3\n4,"d""',
+]
+
+
+@pytest.mark.parametrize("block_bytes", [None, 20])
+def test_open_quotes_take_the_rest_of_the_file(spark, tmp_path, block_bytes):
+    want = {}
+    for i, text in enumerate(OPEN_TEXTS):
+        (tmp_path / f"{i}.csv").write_text(text, encoding="utf-8", newline="")
+        header, *records = _python_records(text)
+        want |= {(f"{i}.csv", n): (header, r) for n, r in enumerate(records, 1)}
+    if block_bytes:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    try:
+        _, scanned = csv_lines.csv_scan_lines(spark, str(tmp_path))
+        assert {(r.file_name, r.record_no): (r.header, r.fields) for r in scanned.collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    texts = spark.createDataFrame([(f"{i}.csv", t) for i, t in enumerate(OPEN_TEXTS)], "file_name string, content string")
+    whole = csv_files.csv_scan(texts)
+    assert {(r.file_name, r.record_no): (r.header, r.fields) for r in whole.collect()} == want

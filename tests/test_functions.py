@@ -41,7 +41,7 @@ def test_split_records_and_fields(spark):
     assert recs == ["a,b", '"x\ny",""', '"q""r",', ", ", "last"]
     fields = [df.select(split_fields(F.lit(r))).collect()[0][0] for r in recs]
     assert fields == [["a", "b"], ["x\ny", ""], ['q"r', ""], ["", " "], ["last"]]
-    assert df.select(unquote(F.lit('"'))).collect()[0][0] == '"'
+    assert df.select(unquote(F.lit('"a,""b')), unquote(F.lit('"'))).first() == ('a,"b', "")
 
 
 def test_code_lookup_inline_and_joined(spark):

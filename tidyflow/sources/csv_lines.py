@@ -13,6 +13,8 @@ read in parallel, and records are rebuilt from lines:
 * the record number of each line is counted the same way, keeping, for every
   block, the count for both possible starting states until the real one
   is known;
+* a quote that never closes takes in the rest of its file, the last line feed
+  included, as other CSV readers do;
 * lines that start and end a record are records as they are; only records
   that span several lines are grouped (by file and record number) and
   joined back together with their line feeds.
@@ -40,7 +42,8 @@ def read_csv_lines(spark: SparkSession, folder: str | list[str], min_bytes: int
 
     Columns: file_path, file_name, block_start (byte offset of the block
     that holds the line), pos (increasing with the line's place within its
-    block), line (without its line feed; a CRLF line keeps its CR).  With
+    block), line (without its line feed; a CRLF line keeps its CR), file_size
+    in bytes.  With
     ``min_bytes`` only files of at least that size are read.
     """
     lines = spark.read.text(folder, lineSep="\n")
@@ -52,6 +55,7 @@ def read_csv_lines(spark: SparkSession, folder: str | list[str], min_bytes: int
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
+        F.col("_metadata.file_size").alias("file_size"),
     )
 
 
@@ -112,6 +116,8 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
     step1 = lines.withColumn("end0", _ends_inside(F.col("line"))).withColumn(
         "end1", _ends_inside(F.concat(F.lit('"'), F.col("line")))
     )
+    # With a line feed for each, the lines are as long as the file, unless the last one has none.
+    step1 = step1.withColumn("bytes", F.octet_length("line") + 1)
     step2 = _with_start_states(step1, before, "x").withColumn("line_no", F.row_number().over(in_block))
     first_line = (F.col("block_start") == 0) & (F.col("line_no") == 1)
     step2 = step2.withColumn(
@@ -137,13 +143,14 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
         F.max_by(_next_state("x1"), "pos").alias("end1"),
         F.max("s0").alias("t0"),
         F.max("s1").alias("t1"),
+        F.sum("bytes").alias("bytes"),
     )
     in_file = Window.partitionBy("file_path").orderBy("block_start")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     blocks = _with_start_states(blocks, earlier, "b").withColumnRenamed("b0", "bp")
     blocks = blocks.withColumn("starts", F.when(F.col("bp") == 0, F.col("t0")).otherwise(F.col("t1")))
     blocks = blocks.withColumn("starts_before", F.coalesce(F.sum("starts").over(earlier), F.lit(0))).select(
-        "file_path", "block_start", "bp", "starts_before"
+        "file_path", "block_start", "bp", "starts_before", F.sum("bytes").over(Window.partitionBy("file_path")).alias("file_bytes")
     )
 
     n_blocks = blocks.limit(MAX_BROADCAST_BLOCKS + 1).count()
@@ -159,6 +166,7 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
         "line",
         (state == 0).alias("starts"),
         (after == 0).alias("ends"),
+        F.when(F.col("file_bytes") == F.col("file_size"), "\n").otherwise("").alias("last_break"),
         (F.col("starts_before") + F.when(F.col("bp") == 0, F.col("s0")).otherwise(F.col("s1"))).alias(
             "record_idx"
         ),
@@ -171,12 +179,17 @@ def _records_and_block_count(lines: DataFrame) -> tuple[DataFrame, int]:
     spread = (
         placed.filter(~(F.col("starts") & F.col("ends")))
         .groupBy("file_path", "file_name", "record_idx")
-        .agg(F.sort_array(F.collect_list(F.struct("block_start", "pos", "line"))).alias("parts"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("block_start", "pos", "line"))).alias("parts"),
+            F.bool_or("ends").alias("closed"),
+            F.first("last_break").alias("last_break"),
+        )
+        .withColumn("text", F.array_join(F.transform("parts", lambda p: p["line"]), "\n"))
         .select(
             "file_path",
             "file_name",
             "record_idx",
-            _without_cr(F.array_join(F.transform("parts", lambda p: p["line"]), "\n")).alias("text"),
+            F.when(F.col("closed"), _without_cr(F.col("text"))).otherwise(F.concat("text", "last_break")).alias("text"),
         )
     )
     return single.unionByName(spread), n_blocks
