@@ -104,3 +104,13 @@ def test_month_partitions_answer_a_range_and_skip_the_rest(spark, sf_dir, duck):
         rows_of_spark(lay.trips_time_partitioned_job(spark, sf_dir, lo, hi)),
         rows_of_spark(q.trips_in_range(read_table(spark, sf_dir, "trips"), lo, hi)),
     )
+
+
+def test_quoted_csv_is_whole_when_files_are_limited(spark, sf_dir, tmp_path):
+    trips = read_table(spark, sf_dir, "trips").limit(1000)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 100)
+    try:
+        write_quoted_csv(trips, str(tmp_path / "csv"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert read_csv(spark, str(tmp_path / "csv"), trips.schema).count() == 1000

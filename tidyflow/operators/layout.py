@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.functions.times import year_bounds
+from tidyflow.operators.tables import table_or_empty
+from tidyflow.operators.typed import TRIP_SCHEMA
 
 
 #: Rows of a clustered copy's files, a few hundred MB of trips.
@@ -86,7 +88,7 @@ def read_year(spark: SparkSession, path: str, year: int) -> DataFrame:
     exact whatever the folder holds.
     """
     lo, hi = year_bounds(year)
-    table = spark.read.parquet(path)
+    table = table_or_empty(spark, path, f"{TRIP_SCHEMA}, pickup_year int")
     picked = table.filter(
         (F.col("pickup_year") == F.lit(year)) & (F.col("pickup_datetime") >= lo) & (F.col("pickup_datetime") < hi)
     )
@@ -110,5 +112,5 @@ def write_month_partitioned(trips: DataFrame, path: str) -> None:
 def read_time_range(spark: SparkSession, path: str, lo: Column, hi: Column) -> DataFrame:
     """Trips with ``lo <= pickup_datetime < hi`` from a table partitioned by month; other months are not read."""
     months, time = F.col("pickup_month"), F.col("pickup_datetime")
-    table = spark.read.parquet(path).filter((months >= _month(lo)) & (months <= _month(hi)))
+    table = table_or_empty(spark, path, f"{TRIP_SCHEMA}, pickup_month int").filter((months >= _month(lo)) & (months <= _month(hi)))
     return table.filter((time >= lo) & (time < hi)).drop("pickup_month")

@@ -21,6 +21,12 @@ def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; one without rows, of the given schema, when no row has been written there."""
+    table = existing_table(spark, path)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def largest_key(table: DataFrame | None, key: str) -> int:
     """The largest value of ``key`` in a table, 0 for no table or no rows."""
     if table is None:

@@ -74,9 +74,10 @@ def write_quoted_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> Non
     """
     header = F.concat_ws(",", *[_field(F.lit(c)) for c in df.columns])
     line = F.concat_ws(",", *[_field(_text(df, c)) for c in df.columns])
-    # The lower 33 bits count the rows of a partition, which becomes one file.
+    # The lower 33 bits count the rows of a partition, which becomes one file whatever the session's limit on rows.
     first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-    df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)).write.mode(mode).text(folder)
+    lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line))
+    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyflow.operators.cleaning import KEPT, classify
+from tidyflow.operators.tables import table_or_empty
 from tidyflow.plans.records_etl import (
     FAILED,
     WHOLE_FILE_BYTES,
@@ -191,10 +192,10 @@ def start_records_etl_stream(
 def read_etl_stream_records(spark: SparkSession, output_folder: str) -> DataFrame:
     """Kept and rejected records written so far, in records_etl's shape."""
     out = output_folder.rstrip("/")
-    kept = spark.read.schema(FILE_KEPT).parquet(f"{out}/kept").select(
+    kept = table_or_empty(spark, f"{out}/kept", FILE_KEPT).select(
         "file_name", "record_no", "id", "name", "amount", "note", F.lit(KEPT).alias("status")
     )
-    rejected = spark.read.schema(FILE_REJECTED).parquet(f"{out}/rejected").select(
+    rejected = table_or_empty(spark, f"{out}/rejected", FILE_REJECTED).select(
         "file_name", "record_no", "id", "name", F.lit(None).cast("double").alias("amount"), "note",
         F.col("reject_reason").alias("status"),
     )

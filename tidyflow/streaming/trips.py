@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidyflow.operators.keys import with_dense_keys
-from tidyflow.operators.tables import existing_table
+from tidyflow.operators.tables import existing_table, table_or_empty
 from tidyflow.operators.typed import TRIP_SCHEMA, typed_feed
 from tidyflow.plans.trip_loading import LOADED_COLUMNS
 from tidyflow.plans.trip_queries import MONEY_SUM
@@ -109,4 +109,5 @@ def start_trip_feed_stream_load(
 
 def read_trip_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The loaded trip table without its batch column."""
-    return spark.read.parquet(table_path).select(*LOADED_COLUMNS)
+    schema = f"feed_file string, feed_row int, {TRIP_SCHEMA}"
+    return table_or_empty(spark, table_path, schema).select(*LOADED_COLUMNS)
