@@ -14,7 +14,7 @@ from tidyflow.llm.language import fit_languages, identify_languages, language_jo
 from tidyflow.llm.licence_texts import BSD_2, BSD_LAST, GPL, LICENCES, MIT, MIT_LAST
 from tidyflow.llm.licences import find_licences, scan_licences, templates_of
 from tidyflow.llm.mixing import cycled_weights, fill_to_weights, mix_sources, mixing_job
-from tidyflow.llm.token_totals import RANKS_FILE, commit_batch, count_tokens, token_totals
+from tidyflow.llm.token_totals import RANKS_FILE, commit_batch, compact, count_tokens, token_totals
 from tidyflow.llm.words import word_hashes
 from tidyflow.sources.tables import read_table
 
@@ -65,6 +65,15 @@ def test_layouts_named_after_furniture_keep_the_article():
     assert main_text(PAGE.replace("<footer>", f"{comments}<footer>")) == ARTICLE
 
 
+def test_pages_without_a_head_end_in_a_form_or_with_buttons_keep_the_article():
+    for page in (PAGE, PAGE.replace("article>", "div>")):
+        assert main_text(page.replace("</head>", "")) == main_text(page.replace("</head><body>", "")) == ARTICLE
+        assert main_text(page.replace("<body>", "<body><form action=/>").replace("</body>", "</form></body>")) == ARTICLE
+        search = "<form action=/find><label>Find, in all pages, what you seek.</label><select><option>All</select></form>"
+        assert main_text(page.replace("<h1>", f"{search}<h1>")) == ARTICLE
+        assert main_text(page.replace("ed &amp;", "ed <button><div>Copy</div></button>&amp;")) == ARTICLE
+
+
 def test_content_beside_the_main_section_and_references_are_kept():
     long = [f"Paragraph {i} tells, at some length, what happened; then it ends, as all do." for i in range(24)]
     lead, last = "The lead says, in short, what the whole text is about; read on, please.", "The end, which stands apart, closes it; that is all, dear reader."
@@ -119,6 +128,18 @@ def test_token_totals_follow_signed_batches(spark, tmp_path):
     assert [tuple(r) for r in token_totals(spark, store).collect()] == [("a", "en", "t1", 2, 14)]
 
 
+def test_a_compacted_store_knows_its_batches(spark, tmp_path):
+    rows = spark.createDataFrame([("a", "en", "t1", 5), (None, "de", "t1", 2)], "source string, lang string, tokenizer string, n_tokens long")
+    store, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+    for batch in (1, 2, 3):
+        commit_batch(spark, store, batch, added=rows)
+    compact(spark, store, compacted)
+    assert sorted(map(str, token_totals(spark, compacted).collect())) == sorted(map(str, token_totals(spark, store).collect()))
+    assert spark.read.parquet(f"{compacted}/deltas").count() == 2
+    assert not commit_batch(spark, compacted, 2, added=rows) and commit_batch(spark, compacted, 4, removed=rows)
+    assert {r.n_docs for r in token_totals(spark, compacted).collect()} == {2}
+
+
 def test_tokens_are_counted_in_whole_texts(spark):
     ranks = os.path.join(os.environ.get("TOKENIZER_DIR", ""), RANKS_FILE)
     if not os.path.exists(ranks):

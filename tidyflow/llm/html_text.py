@@ -24,12 +24,14 @@ from tidyflow.sources.tables import read_table
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line of text.
 INLINE = set(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
+    "select small span strike strong sub sup textarea time tt u var".split()
 )
+#: Elements that may stand in the page's head; any other ends it, as its end tag may be left out.
+IN_HEAD = set("base link meta noscript script style template title".split())
 #: Elements that never hold article text.
 LEFT_OUT = set(
-    "head title script style noscript template nav footer aside form button select textarea input iframe object "
+    "head title script style noscript template nav footer aside button select textarea input iframe object "
     "svg canvas audio video menu dialog".split()
 )
 #: Words in class, id or role that mark page furniture, adverts, notices and reader comments.
@@ -60,6 +62,7 @@ class Element:
     tag: str
     number: int
     left_out: bool
+    ends_text: bool
 
 
 @dataclass
@@ -98,7 +101,7 @@ class _Reader(HTMLParser):
         self.parts, self.linked = [], 0
 
     def close_from(self, place: int) -> None:
-        if any(e.tag not in INLINE for e in self.open[place:]):
+        if any(e.ends_text for e in self.open[place:]):
             self.end_block()
         del self.open[place:]
 
@@ -116,7 +119,7 @@ class _Reader(HTMLParser):
         within = self.in_article()
         if tag in ARTICLE and not within or tag in ("html", "body") or tag in INLINE:
             return set()
-        values, found = dict(attrs), set()
+        values, found = dict(attrs), {"form"} & {tag}
         for name in " ".join(values.get(a) or "" for a in ("class", "id", "role")).split():
             parts = {part.lower() for part in NAME_PART.findall(name)}
             if not parts & STATES:
@@ -124,10 +127,14 @@ class _Reader(HTMLParser):
         return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_from(len(self.open) - 1)
         if tag in VOID:
             self.parts.append(" " if tag != "wbr" else "")
             return
-        if tag not in INLINE:
+        within = bool(self.open and self.open[-1].left_out)
+        ends_text = tag not in INLINE and not within
+        if ends_text:
             self.end_block()
             ended = ENDS.get(tag, set()) | {"p"}
             for place in range(len(self.open) - 1, -1, -1):
@@ -137,10 +144,10 @@ class _Reader(HTMLParser):
                 if self.open[place].tag not in INLINE and (tag not in ENDS or self.open[place].tag in LISTS):
                     break
         self.count += 1
-        left_out = bool(self.open and self.open[-1].left_out) or self.is_left_out(tag, attrs)
+        left_out = within or self.is_left_out(tag, attrs)
         if not left_out and (words := self.furniture_words(tag, attrs)):
             self.page.named[self.count] = words
-        self.open.append(Element(tag, self.count, left_out))
+        self.open.append(Element(tag, self.count, left_out, ends_text))
         if tag in ARTICLE and not left_out:
             self.page.articles.add(self.count)
 
@@ -156,6 +163,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self.close_from(len(self.open) - 1)
         if self.open and self.open[-1].left_out:
             return
         self.parts.append(data)
@@ -190,7 +199,7 @@ def drop_furniture(page: Page) -> None:
             for number in block.inside:
                 held[number] += own
         article = max(page.articles, key=lambda n: held[n], default=0)
-        around = next((b.inside for b in page.blocks if article in b.inside), ())
+        around = next((b.inside[: b.inside.index(article) + 1] for b in page.blocks if article in b.inside), ())
         if replies or held[article] < total / 4:
             around = ()
         most = (0.9 if replies else 0.5) * total

@@ -3,7 +3,8 @@
 A store is a folder of two tables that are only appended to: ``deltas``, the
 sums of each batch's signed changes, and ``commits``, which names the write
 that counts for each batch.  Totals are sums of deltas, so a batch costs what
-changed in it, not what the corpus holds.
+changed in it, not what the corpus holds.  :func:`compact` sums up the deltas
+so far, so that totals stay quick to read after many batches.
 """
 
 from __future__ import annotations
@@ -15,26 +16,21 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyflow.llm.columns import pack, unpack
+from tidyflow.llm.encoders import ByteLevelEncoder
 from tidyflow.operators.tables import existing_table
-from tidyflow.session import scratch_path
-from tidyflow.sources.tables import read_table
 
-#: How the vocabulary's byte pairs expect text to be split: contractions, words, numbers, signs, white space.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEYS = ["source", "lang", "tokenizer"]
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoder(ranks: bytes) -> ByteLevelEncoder:
     pairs = (line.split() for line in ranks.splitlines())
-    merges = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    return ByteLevelEncoder({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
 def count_tokens(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
@@ -46,9 +42,9 @@ def count_tokens(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = _encoding(sent.value)
+        encoder = _encoder(sent.value)
         for batch in batches:
-            yield pd.Series([len(encoding.encode_ordinary(text)) if text else 0 for text in batch], dtype="int64")
+            yield pd.Series([len(encoder.encode(text)) if text else 0 for text in batch], dtype="int64")
 
     packed = pack(docs, text=text_col).select(
         "*",
@@ -112,14 +108,19 @@ def token_totals(spark: SparkSession, store: str) -> DataFrame:
     return _summed(spark.read.parquet(f"{store}/deltas").join(commits, ["batch", "write"]))
 
 
-def token_totals_job(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Token totals of all documents, committed to a new store as one batch.
+def compact(spark: SparkSession, store: str, new_store: str) -> None:
+    """Write the store to a new folder with one row of deltas per total.
 
-    ``tokenizers`` is the folder with the rank file, by default the one that
-    the environment variable ``TOKENIZER_DIR`` names.
+    The new store knows all batches of the old one, so none of them can count
+    twice.  The totals stand under the last batch; its commit is written
+    last, so a store that was left half written has no totals.
     """
-    ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    docs = read_table(spark, tables_dir, "documents").select("text", "source", "lang")
-    store = scratch_path(spark, "token-totals")
-    commit_batch(spark, store, 1, added=count_tokens(docs, ranks))
-    return token_totals(spark, store)
+    commits = _committed(spark, store)
+    if commits is None:
+        return
+    last = commits.agg(F.max("batch").alias("batch")).first().batch
+    write = uuid.uuid4().hex
+    mark = [F.lit(last).cast("long").alias("batch"), F.lit(write).alias("write")]
+    token_totals(spark, store).select(*mark, *KEYS, "n_docs", "n_tokens").coalesce(1).write.parquet(f"{new_store}/deltas")
+    known = commits.select("batch", F.when(F.col("batch") == last, write).otherwise(F.col("write")).alias("write"))
+    known.coalesce(1).write.parquet(f"{new_store}/commits")
