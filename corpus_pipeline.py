@@ -30,8 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that many documents share, from all but one of them."""
-    return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Drop long lines that many documents share, from all but one of them, and documents left without a word."""
+    kept = drop_shared_lines(docs).filter(F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
