@@ -84,6 +84,26 @@ def test_a_passage_is_found_whose_parts_stand_in_earlier_and_later_documents(spa
     assert [(r.start_word, r.end_word, r.source_start, r.identity) for r in found] == [(40, 90, 40, 1.0)]
 
 
+def test_edited_passages_whose_phrases_stand_elsewhere_are_found(spark):
+    """Pairs share a passage with a tenth of its words changed; phrases of it stand in earlier and later documents too."""
+    rng, texts, pairs = random.Random(8), {}, {}
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    for size in (60, 100, 200):
+        for k in range(40):
+            first = 1000 + len(pairs) * 2
+            passage = words(size)
+            edited = [w if rng.random() > 0.1 else "changed" + w for w in passage]
+            texts[first], texts[first + 1] = words(30) + passage + words(30), words(20) + edited + words(20)
+            pairs[first + 1, first] = size
+            for i, start in enumerate(range(0, size - 13, 14)):
+                for holder in (len(pairs) * 2 % 500 + i, 5000 + (len(pairs) * 2 + i) % 500):
+                    texts.setdefault(holder, []).extend(words(20) + passage[start : start + 14])
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {(r.doc_id, r.source_doc_id) for r in shared_passages(rows).collect()}
+    shares = {size: sum(pair in found for pair, s in pairs.items() if s == size) / 40 for size in (60, 100, 200)}
+    assert min(shares.values()) >= 0.9, shares
+
+
 def test_passages_with_every_sixth_word_changed_are_found(spark):
     rng = random.Random(8)
     texts = []
