@@ -129,6 +129,16 @@ def test_every_run_of_fifty_shared_words_is_found(spark, sf_dir):
     assert 10**6 in want and want <= {r.doc_id for r in rows} | {r.source_doc_id for r in rows}
 
 
+def test_texts_that_repeat_themselves_give_few_passages(spark):
+    rng = random.Random(9)
+    verse = _words(rng, 60)
+    texts = [" ".join(_words(rng, 20) + verse * n + ["thor"] * 500) for n in (3, 5)]
+    rows = shared_passages(documents(spark, texts)).collect()
+    covered = set().union(*(range(r.start_word, r.end_word) for r in rows))
+    assert {(r.doc_id, r.source_doc_id) for r in rows} == {(2, 1)} and len(rows) < 10
+    assert covered >= set(range(20, 820))
+
+
 def test_chains_keep_order_and_alignment_counts_common_words():
     xs, ys = np.array([0, 5, 10, 15, 200]), np.array([100, 105, 3, 115, 300])
     assert chain(xs, ys)[0] == ([0, 5, 15], [100, 105, 115])
