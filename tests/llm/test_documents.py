@@ -11,7 +11,7 @@ from corpus_pipeline import mix
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tidyflow.llm.html_text import extract_main_text, main_text
 from tidyflow.llm.language import fit_languages, identify_languages, language_job
-from tidyflow.llm.licence_texts import BSD_2, BSD_LAST, GPL, LICENCES, MIT, MIT_LAST
+from tidyflow.llm.licence_texts import BSD_2, BSD_LAST, GPL, LICENCES, LONG_TEXTS, MIT, MIT_LAST
 from tidyflow.llm.licences import find_licences, scan_licences, templates_of
 from tidyflow.llm.mixing import cycled_weights, fill_to_weights, mix_sources, mixing_job
 from tidyflow.llm.token_totals import RANKS_FILE, commit_batch, compact, count_tokens, token_totals
@@ -115,6 +115,18 @@ def test_related_licences_are_told_apart_and_found_whole():
         assert [(f[0], f[2], f[3]) for f in found] == [(licence, 2, 2 + len(word_hashes(text)))]
 
 
+def test_full_texts_are_found_once_under_their_own_name():
+    templates = templates_of(LICENCES)
+    assert len(LONG_TEXTS) >= 13
+    for licence, text in LONG_TEXTS:
+        # Every 50th word is changed, as in copies that were filled in or cut from a web page.
+        words = [w if i % 50 else "changed" for i, w in enumerate(text.split(), 1)]
+        for copy in (text, " ".join(words)):
+            found = find_licences(f"Before it. {copy} After it.", templates, 0.85)
+            assert [f[0] for f in found] == [licence]
+            assert found[0][3] - found[0][2] > 0.95 * len(word_hashes(copy))
+
+
 def test_token_totals_follow_signed_batches(spark, tmp_path):
     store = str(tmp_path / "store")
     assert token_totals(spark, store).count() == 0

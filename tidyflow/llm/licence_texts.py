@@ -1,4 +1,9 @@
-"""Wordings of common licences: full short licences, standard file headers and one-line notices."""
+"""Wordings of common licences: full texts, standard file headers and one-line notices.
+
+Long licences stand in the folder ``full_licences``, in files named for their SPDX id.
+"""
+
+from importlib.resources import files
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -118,5 +123,10 @@ for _code, _terms in [
 
 NOTICES = ["This work is licensed under {}.", "Licensed under {}.", "Released under {}.", "Distributed under {}."]
 
+LONG_TEXTS = [
+    (path.name.removesuffix(".txt"), path.read_text("utf-8"))
+    for path in sorted(files(__package__).joinpath("full_licences").iterdir(), key=lambda path: path.name)
+]
+
 #: (SPDX id, wording); a licence may have several wordings.
-LICENCES = TEXTS + [(_id, notice.format(name)) for _id, names in NAMES for name in names for notice in NOTICES]
+LICENCES = LONG_TEXTS + TEXTS + [(_id, notice.format(name)) for _id, names in NAMES for name in names for notice in NOTICES]

@@ -58,16 +58,19 @@ def dice(bigrams: np.ndarray, template: Template) -> float:
 def find_licences(text: str | None, templates: Templates, min_score: float) -> list[tuple]:
     """The best passage per licence that scores ``min_score``: (licence, score, start word, end word).
 
-    Where passages overlap, as those of a licence's versions do, the one with
-    the highest score stands, and of equals the longest.
+    Where passages overlap, the one that shares most bigrams with its
+    template stands, and of equals the one with the highest score.  So a
+    licence's own text counts before others that it mentions, and before
+    those of its other versions.
     """
     words = word_hashes(text)
     if len(words) < 2:
         return []
     bigrams = windows(words, 2)
-    places = np.flatnonzero(np.isin(bigrams, templates.known))
-    held = templates.holds[np.searchsorted(templates.known, bigrams[places])]
-    best: dict[str, tuple] = {}
+    nearest = np.minimum(np.searchsorted(templates.known, bigrams), len(templates.known) - 1)
+    places = np.flatnonzero(templates.known[nearest] == bigrams)
+    held = templates.holds[nearest[places]]
+    best: dict[str, tuple[int, float, int, int]] = {}
     for template, n_hits, is_hit in zip(templates, held.sum(axis=0).tolist(), held.T, strict=True):
         # A passage of n bigrams shares at most min(n, size), which bounds both its size and what it must share.
         least = min_score * template.size / (2 - min_score)
@@ -77,20 +80,26 @@ def find_licences(text: str | None, templates: Templates, min_score: float) -> l
         longest = int((2 - min_score) * template.size / min_score)
         ends = np.searchsorted(hits, hits + longest)
         inside = ends - np.arange(len(hits))
-        for first in np.flatnonzero(inside >= least):
-            # The template's own length from here on, and up to the last shared bigram within the size bound.
-            own = np.searchsorted(hits, hits[first] + template.size)
-            for last in {int(own) - 1, int(ends[first]) - 1}:
-                start, end = int(hits[first]), int(hits[last]) + 1
-                if last - first + 1 < least:
-                    continue
-                score = dice(bigrams[start:end], template)
-                if score >= min_score and score > best.get(template.licence, ("", 0.0))[1]:
-                    best[template.licence] = (template.licence, score, start, end + 1)
+        firsts = np.flatnonzero(inside >= least)
+        # The template's own length from here on, and up to the last shared bigram within the size bound.
+        lasts = np.concatenate([np.searchsorted(hits, hits[firsts] + template.size), ends[firsts]]) - 1
+        firsts = np.tile(firsts, 2)
+        # No passage scores more than if the template shared all its known bigrams; the most promising come first.
+        most = 2 * (lasts - firsts + 1) / (hits[lasts] - hits[firsts] + 1 + template.size)
+        top = (min_score, 0, 0)
+        for i in np.argsort(-most, kind="stable").tolist():
+            if most[i] < top[0]:
+                break
+            start, end = int(hits[firsts[i]]), int(hits[lasts[i]]) + 1
+            top = max(top, (dice(bigrams[start:end], template), -start, end))
+        score, start, end = top[0], -top[1], top[2]
+        if end:
+            shared = round(score * (end - start + template.size) / 2)
+            best[template.licence] = max(best.get(template.licence, (0, 0.0, 0, 0)), (shared, score, -start, end + 1))
     found: list[tuple] = []
-    for passage in sorted(best.values(), key=lambda p: (-p[1], p[2] - p[3], p[0])):
-        if all(passage[3] <= other[2] or passage[2] >= other[3] for other in found):
-            found.append(passage)
+    for licence, (_, score, start, end) in sorted(best.items(), key=lambda p: (-p[1][0], -p[1][1], p[0])):
+        if all(end <= other[2] or -start >= other[3] for other in found):
+            found.append((licence, score, -start, end))
     return found
 
 
