@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import time
 from collections import Counter
 
 
@@ -46,6 +47,14 @@ def test_one_error_of_each_kind(spark):
     assert {(r.records_a, r.records_b) for r in found if r.name_a == "ab"} == {(2, 1)}
 
 
+def test_a_long_name_is_not_compared_with_itself(spark):
+    """Each text shorter by a character leads a name back to itself; comparing it every time takes minutes."""
+    name = " ".join(f"n{i}" for i in range(1500))
+    start = time.monotonic()
+    found = party_names.similar_names(spark.createDataFrame([(name,), ("ab",), ("b",), (" ",)], "name string")).collect()
+    assert [tuple(r) for r in found] == [("ab", "b", 1, 1)] and time.monotonic() - start < 30
+
+
 def test_a_late_file_splits_a_version(spark, tmp_path):
     def batch(*rows):
         return spark.createDataFrame(list(rows), RAW)
