@@ -20,6 +20,16 @@ def test_history_matches_sql(spark, sf_dir, duck):
     assert got and same_bag(got, rows_of_duck(duck, record_history.RECORD_HISTORY_SQL))
 
 
+def test_history_moves_each_record_once(spark, sf_dir, tmp_path):
+    record_history.add_records(spark, read_table(spark, sf_dir, "raw_records"), str(tmp_path / "store"))
+    records = spark.read.parquet(str(tmp_path / "store"))
+    by_id = record_history.record_history(records)
+    by_file = record_history.record_history(records, many_records=0)
+    assert same_bag(rows_of_spark(by_id), rows_of_spark(by_file))
+    plan = record_history._versions(record_history._starts(records))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def one_error(a, b):
     """Whether what is left without the common start and end is one error."""
     while a and b and a[0] == b[0]:

@@ -51,6 +51,14 @@ def content_fingerprint(df: DataFrame, columns: list[str]) -> Column:
 MAX_SENT_FINGERPRINTS = 1_000_000
 
 
+def repeated_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame | None:
+    """The fingerprints (``__fp``) of ``columns`` that two or more rows share, or None if they are too many to send."""
+    tagged = df.select(content_fingerprint(df, columns).alias("__fp"))
+    repeated = tagged.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= 2).select("__fp")
+    repeated = repeated.checkpoint()
+    return None if repeated.count() > MAX_SENT_FINGERPRINTS else repeated
+
+
 def rows_with_repeated_content(df: DataFrame, columns: list[str]) -> DataFrame:
     """A part of ``df`` that holds every row equal to another in ``columns``.
 
@@ -60,11 +68,10 @@ def rows_with_repeated_content(df: DataFrame, columns: list[str]) -> DataFrame:
     kept, and all are returned.  Callers group what is left exactly, which also
     separates rows that only share a fingerprint.
     """
-    tagged = df.withColumn("__fp", content_fingerprint(df, columns))
-    repeated = tagged.groupBy("__fp").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= 2).select("__fp")
-    repeated = repeated.checkpoint()
-    if repeated.count() > MAX_SENT_FINGERPRINTS:
+    repeated = repeated_fingerprints(df, columns)
+    if repeated is None:
         return df
+    tagged = df.withColumn("__fp", content_fingerprint(df, columns))
     return tagged.join(F.broadcast(repeated), on="__fp", how="left_semi").drop("__fp")
 
 
