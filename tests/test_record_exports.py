@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
 from tidyflow.operators.cleaning import kept_records
 from tidyflow.plans import record_exports as x
-from tidyflow.sources.csv_io import read_csv, write_csv
+from tidyflow.sources.csv_io import read_csv, write_csv, write_quoted_csv
 from tidyflow.sources.tables import read_table
 
 
@@ -57,6 +59,16 @@ def test_csv_export_reads_back_text(spark, sf_dir, scratch):
         assert (math.isnan(parsed) and math.isnan(w.amount)) or parsed == w.amount
 
 
+@pytest.mark.parametrize("write", [write_csv, write_quoted_csv])
+def test_a_large_partition_becomes_several_csv_files(spark, tmp_path, write):
+    folder = str(tmp_path / "csv")
+    write(spark.range(250_000).coalesce(1), folder)
+    sizes = [sum(1 for _ in open(os.path.join(folder, f))) - 1 for f in os.listdir(folder) if f.startswith("part-")]
+    assert sorted(sizes) == [50_000, 100_000, 100_000]
+    back = read_csv(spark, folder, "id long")
+    assert back.count() == back.distinct().count() == 250_000 and back.agg({"id": "max"}).collect()[0][0] == 249_999
+
+
 def test_null_and_empty_survive_csv(spark, scratch):
     # Values made up for the test.
     df = spark.createDataFrame(

@@ -23,7 +23,7 @@ def first_trips(trips: DataFrame, n: int = 10) -> DataFrame:
 
 def export_sample(trips: DataFrame, folder: str, n: int = 10) -> None:
     """Write the first n trips as one headered CSV file in ``folder``."""
-    write_csv(first_trips(trips, n).coalesce(1), folder)
+    write_csv(first_trips(trips, n).coalesce(1), folder, records_per_file=0)
 
 
 def read_trips_csv(spark: SparkSession, folder: str) -> DataFrame:

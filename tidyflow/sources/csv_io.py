@@ -46,13 +46,16 @@ READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Records of a part file.  A file whose quotes may hold line breaks is read by one task, so files must not grow with the table.
+RECORDS_PER_FILE = 100_000
+
 #: Text that :func:`write_quoted_csv` puts in quotes.
 NEEDS_QUOTES = rf'[,"\r\n]|^{UNICODE_SPACE_CLASS}|{UNICODE_SPACE_CLASS}\z|^\z'
 
 
-def write_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headered CSV part files into ``folder``."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(folder)
+def write_csv(df: DataFrame, folder: str, mode: str = "overwrite", records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write ``df`` as headered CSV part files into ``folder``, of up to ``records_per_file`` records each (0: no limit)."""
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", records_per_file).csv(folder)
 
 
 def _field(text: Column) -> Column:
@@ -74,10 +77,10 @@ def write_quoted_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> Non
     """
     header = F.concat_ws(",", *[_field(F.lit(c)) for c in df.columns])
     line = F.concat_ws(",", *[_field(_text(df, c)) for c in df.columns])
-    # The lower 33 bits count the rows of a partition, which becomes one file whatever the session's limit on rows.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The lower 33 bits count the rows of a partition, which is cut into files of equally many rows.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % RECORDS_PER_FILE == 0
     lines = df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line))
-    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(folder)
+    lines.write.mode(mode).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
