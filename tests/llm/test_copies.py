@@ -7,11 +7,22 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 
 from tests.llm.odd_rows import ODD_TEXTS, documents
 from tidyflow.llm.decontamination import contamination_job, mark_contamination
 from tidyflow.llm.near_copies import group_near_copies, keep_one_of_each, runs_needed
-from tidyflow.llm.passages import GAP_COST, MAX_GAP, SEED_WORDS, chain, common_words, shared_passages
+from tidyflow.llm.passages import (
+    GAP_COST,
+    MAX_GAP,
+    SEED_WORDS,
+    _placed_seeds,
+    chain,
+    common_words,
+    rows_of_seeds,
+    seeds_of,
+    shared_passages,
+)
 from tidyflow.llm.words import windows, word_hashes
 from tidyflow.sources.tables import read_table
 
@@ -84,6 +95,18 @@ def test_a_passage_is_found_whose_parts_stand_in_earlier_and_later_documents(spa
     assert [(r.start_word, r.end_word, r.source_start, r.identity) for r in found] == [(40, 90, 40, 1.0)]
 
 
+def test_a_row_of_seeds_is_held_with_its_first_seed():
+    rng = random.Random(10)
+    texts = [" ".join(_words(rng, n)) for n in (200, 3, 30)]
+    found = next(_placed_seeds(iter([pd.DataFrame({"doc": [1, 2, 3], "text": texts})]), 50))
+    runs, places = seeds_of(texts[0])
+    rows, starts = rows_of_seeds(runs, places, 50)
+    assert len(found) == len(runs) + len(seeds_of(texts[2])[0])
+    held = found.dropna()
+    assert held["row"].tolist() == rows.view(np.int64).tolist() and held["pos"].tolist() == starts.tolist()
+    assert held["seed"].tolist() == runs[: len(rows)].view(np.int64).tolist()
+
+
 def test_edited_passages_whose_phrases_stand_elsewhere_are_found(spark):
     """Pairs share a passage with a tenth of its words changed; phrases of it stand in earlier and later documents too."""
     rng, texts, pairs = random.Random(8), {}, {}
