@@ -10,7 +10,8 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tidyflow.plans.records_etl import ShortRowError, read_etl_records, run_records_etl
+from tidyflow.plans import records_etl
+from tidyflow.plans.records_etl import ShortRowError, classify_folder, read_etl_records, run_records_etl
 
 _SPACE = "\t\n\x0b\x0c\r \x85\xa0                　"
 _NUMBER = re.compile(
@@ -157,3 +158,10 @@ def test_csv_outputs_read_back_the_same(spark, scratch):
     extra = {r.record_no: r.extra for r in spark.read.options(header=True, multiLine=True, escape='"').csv(
         os.path.join(csv_out, "kept")).filter("file_name = 'g.csv'").collect()}
     assert extra == {"2": '{"channel":""}'}
+
+
+def test_files_are_not_listed_again_for_a_known_size(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("name,amount\nann,1\n")
+    monkeypatch.setattr(records_etl, "_has_file_larger_than", None)
+    rows = {limit: classify_folder(spark, [str(tmp_path / "a.csv")], limit, largest=18).collect() for limit in (17, 18)}
+    assert [[(r.name, r.status) for r in found] for found in rows.values()] == [[("ann", "kept")]] * 2

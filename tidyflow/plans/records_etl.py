@@ -269,6 +269,7 @@ def classify_folder(
     files: str | list[str],
     whole_file_bytes: int | None = WHOLE_FILE_BYTES,
     cache: list[DataFrame] | None = None,
+    largest: int | None = None,
 ) -> DataFrame:
     """Classified records (as :func:`classify_files`) of the CSV files in a folder or list.
 
@@ -279,11 +280,17 @@ def classify_folder(
     ``None`` reads every file whole; 0 reads every file as lines.  When a
     ``cache`` list is given, the records read as lines are persisted (they
     feed several branches) and appended to it for the caller to unpersist.
+    A caller that knows the ``largest`` file's bytes saves listing the files
+    once more.
     """
     if whole_file_bytes is None:
         return classify_files(read_csv_texts(spark, files))
     whole = classify_files(read_csv_texts(spark, files, max_bytes=whole_file_bytes))
-    if not _has_file_larger_than(spark, files, whole_file_bytes):
+    if largest is not None:
+        has_large = largest > whole_file_bytes
+    else:
+        has_large = _has_file_larger_than(spark, files, whole_file_bytes)
+    if not has_large:
         return whole
     headers, scanned = csv_scan_lines(spark, files, min_bytes=whole_file_bytes + 1)
     if cache is not None:

@@ -162,15 +162,16 @@ def start_records_etl_stream(
         reader.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .load(input_folder)
-        .select("path")
+        .select("path", "length")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        paths = [_escaped(r.path) for r in batch.collect()]
-        if not paths:
+        arrived = batch.collect()
+        if not arrived:
             return
+        paths, largest = [_escaped(r.path) for r in arrived], max(r.length for r in arrived)
         cache: list[DataFrame] = []
-        classified = classify_folder(spark, paths, whole_file_bytes, cache).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = classify_folder(spark, paths, whole_file_bytes, cache, largest).persist(StorageLevel.MEMORY_AND_DISK)
         cache.append(classified)
         try:
             write_batch(kept_output(classified), f"{out}/kept", batch_id)
