@@ -8,8 +8,10 @@ import re
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tests.llm.odd_rows import ODD_TEXTS, documents
+from tidyflow.llm import passages
 from tidyflow.llm.decontamination import contamination_job, mark_contamination
 from tidyflow.llm.near_copies import group_near_copies, keep_one_of_each, runs_needed
 from tidyflow.llm.passages import (
@@ -127,6 +129,21 @@ def test_edited_passages_whose_phrases_stand_elsewhere_are_found(spark):
     assert min(shares.values()) >= 0.9, shares
 
 
+@pytest.mark.parametrize("at_once", [2000, 7])
+def test_edited_passages_are_found_however_many_documents_between_hold_their_phrases(spark, monkeypatch, at_once):
+    monkeypatch.setattr(passages, "HOLDERS_AT_ONCE", at_once)
+    rng, first, between, last = random.Random(11), [], [], []
+    for _ in range(10):
+        passage = _words(rng, 80)
+        edited = ["changed" if i % 12 == 11 else word for i, word in enumerate(passage)]
+        first.append(" ".join([*_words(rng, 30), *passage, *_words(rng, 30)]))
+        last.append(" ".join([*_words(rng, 20), *edited, *_words(rng, 40)]))
+        between += [" ".join([*_words(rng, 60), *passage[i : i + 14], *_words(rng, 60)]) for i in range(0, 73, 7) for _ in range(5)]
+    rows = shared_passages(documents(spark, [*first, *between, *last])).collect()
+    start = len(first) + len(between) + 1
+    assert {(r.doc_id, r.source_doc_id) for r in rows} == {(start + i, i + 1) for i in range(10)}
+
+
 def test_passages_with_every_sixth_word_changed_are_found(spark):
     rng = random.Random(8)
     texts = []
